@@ -2,11 +2,13 @@
 
 Jobs that must write (exports, maintained tables, stream sinks, checkpoints) write below the folder the cluster
 names in ``spark.checkpoint.dir``. That folder is shared by all executors, so written output survives the loss of
-any one of them. The helpers never change session settings.
+any one of them. The helpers change no session setting, except that a local-mode session without a
+checkpoint folder is given a fresh one.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,18 +22,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
-    Raises when the cluster names none: jobs must not fall back to a machine-local folder.
+    A local-mode session without one gets a fresh folder of its own; on a cluster this raises when none is
+    named, since a machine-local folder is not shared by the executors.
     """
     root = None
     try:
         root = spark.sparkContext.getCheckpointDir()
-    except Exception:  # pragma: no cover - older contexts
+    except Exception:
         root = None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A local session runs on one machine, so a fresh folder of its own is shared by all its tasks.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="feedframe-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write need a shared folder "
+            "spark.checkpoint.dir is not set; jobs that write need a folder shared by the cluster "
             "(set it on the cluster, or call SparkContext.setCheckpointDir)"
         )
     return root.rstrip("/")
