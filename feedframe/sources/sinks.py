@@ -14,6 +14,21 @@ from pyspark.sql import functions as F
 
 from feedframe.sources.files import AVRO, CSV_NULL_MARKER, CSV_WRITE_OPTIONS, resolve_format
 
+# Each folder's rows are spread over at most this many writer tasks (and files).
+FOLDER_SPREAD = 8
+
+
+def spread_for_folders(df: DataFrame, by: Sequence[str], spread: int = FOLDER_SPREAD) -> DataFrame:
+    """Hash rows on the folder keys plus a small salt, over the session's shuffle width.
+
+    A folder's rows go to at most ``spread`` tasks, so a hot folder is written in parallel while small folders
+    stay in one file; all tasks write at once. (A write straight from a few input splits makes one task create
+    every folder in turn, which dominates when a layout has thousands of folders.)
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
+    return df.repartition(n, *[F.col(c) for c in by], salt)
+
 
 def write_tables(
     tables: Mapping[str, DataFrame], path: str, fmt: str = "parquet", mode: str = "errorifexists"
@@ -33,11 +48,11 @@ def write_tables(
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], fmt: str = AVRO, mode: str = "errorifexists") -> str:
     """Write ``df`` as ``key=value`` folders of ``by``; error-if-exists by default, or ``append``.
 
-    No shuffle is added: each task writes its own files into the folders it touches, so a hot key is written by
-    many tasks instead of one.
+    Rows are spread with :func:`spread_for_folders`: a hot folder is written by several tasks, and no task
+    creates every folder in turn.
     """
     (
-        df.sortWithinPartitions(*by)
+        spread_for_folders(df, by)
         .write.mode(mode)
         .format(resolve_format(fmt))
         .partitionBy(*by)
@@ -48,7 +63,12 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], fmt: str = AV
 
 def write_partitioned_text(df: DataFrame, path: str, by: Sequence[str], col: str = "message", mode: str = "append") -> str:
     """Append one text column as text files under ``key=value`` folders; a rerun adds files, never replaces."""
-    df.select(F.col(col).cast("string").alias("value"), *by).sortWithinPartitions(*by).write.mode(mode).partitionBy(*by).text(path)
+    (
+        spread_for_folders(df.select(F.col(col).cast("string").alias("value"), *by), by)
+        .write.mode(mode)
+        .partitionBy(*by)
+        .text(path)
+    )
     return path
 
 
