@@ -27,13 +27,29 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def tables_dir():
-    """Folder holding one scale of the landed tables (TEST_DATA_DIR/sf0.01)."""
+def _data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
         pytest.skip("TEST_DATA_DIR is not set")
-    return os.path.join(root, "sf0.01")
+    return root
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def tables_dir(request):
+    """Landed tables: one regular scale, and a small copy with NULLs, repeated rows and repeated keys."""
+    root = _data_root()
+    path = os.path.join(root, request.param)
+    if not os.path.isdir(path):
+        path = os.path.join(os.path.dirname(root.rstrip("/")), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"{request.param} tables not found")
+    return path
+
+
+@pytest.fixture(scope="session")
+def sf_dir():
+    """The regular sf0.01 tables only."""
+    return os.path.join(_data_root(), "sf0.01")
 
 
 @pytest.fixture()
