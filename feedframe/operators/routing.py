@@ -81,6 +81,23 @@ def accepts(line: Column, cond: Condition | None) -> Column:
     return non_empty & hit
 
 
+def filter_by_position(
+    df: DataFrame, start: int, end: int, values: Sequence[str], negate: bool = False, col: str = "value"
+) -> DataFrame:
+    """Keep lines whose cleaned ``start:end`` slice is (or, negated, is not) in ``values`` (``-1`` matches all)."""
+    return df.filter(accepts(F.col(col), Condition(start, end, tuple(values), negate)))
+
+
+def tag_date_format(df: DataFrame, field: str, mask: str, out: str = "DATE_FORMAT") -> DataFrame:
+    """Add the declared date mask as a column placed right after ``field``."""
+    cols = []
+    for c in df.columns:
+        cols.append(F.col(c))
+        if c == field:
+            cols.append(F.lit(mask).alias(out))
+    return df.select(*cols)
+
+
 def route_records(df: DataFrame, tables: Sequence[ControlTable], col: str = "value", out: str = "table_name") -> DataFrame:
     """Tag each line with the first table that accepts it, NULL when none does."""
     line = F.col(col)

@@ -180,7 +180,7 @@ SELECT row_number() OVER (ORDER BY file_name, line_no) AS row_num, file_name, li
   {_clean(1, 1)} AS IDENTIFIER, {_clean(2, 3)} AS ID, {_clean(4, 11)} AS UNIT,
   {_clean(12, 14)} AS NAME, {_clean(15, 19)} AS SALARY
 FROM control_feed_lines
-WHERE length(value) > 0 AND {_clean(1, 1)} <> '9' AND {_clean(1, 1)} = '5'
+WHERE length(value) > 0 AND {_clean(1, 1)} = '5'
 """
 
 LEDGER_CONTROL_RECORDS_SQL = f"""

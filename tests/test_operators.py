@@ -210,3 +210,25 @@ def test_ntile_two_larger_first(spark):
     df = spark.createDataFrame([(i, "g") for i in range(5)], "i long, g string")
     got = sorted((r.i, r.t) for r in with_ntile(df, ["g"], ["i"], 2, "t").collect())
     assert [t for _, t in got] == [1, 1, 1, 2, 2]
+
+
+def test_position_filter_date_tag_and_max_rank(spark):
+    from feedframe.operators.routing import filter_by_position, tag_date_format
+    from feedframe.operators.windows import max_with_rank
+    from feedframe.streaming.batches import project_messages
+
+    # Made-up mixed-record lines for the test.
+    lines = spark.createDataFrame([("f", 1, "9x"), ("f", 2, "5y"), ("f", 3, "")], LINE_SCHEMA)
+    assert [r.line_no for r in filter_by_position(lines, 1, 1, ["9"]).collect()] == [1]
+    assert sorted(r.line_no for r in filter_by_position(lines, 1, 1, ["9"], negate=True).collect()) == [2, 3]
+    assert filter_by_position(lines, 1, 1, ["-1"]).count() == 2
+    tagged = tag_date_format(lines, "line_no", "YYYYMMDD")
+    assert tagged.columns == ["file_name", "line_no", "DATE_FORMAT", "value"]
+    items = spark.createDataFrame(
+        [("A", 100), ("A", 107), ("A", 100), ("B", 25), ("C", 100), ("C", 90)], "item string, sell long"
+    )
+    got = sorted((r.item, r.max_sell, r.max_rank) for r in max_with_rank(items, ["item"], "sell").collect())
+    assert got == [("A", 107, 3), ("B", 25, 4), ("C", 100, 6)]
+    msgs = spark.createDataFrame([("t", 0, 5, None, b"ab")], "topic string, partition int, offset long, key binary, value binary")
+    row = project_messages(msgs, "topic", "octet_length(value) AS n", F.col("key").isNull().alias("no_key")).first()
+    assert (row.topic, row.n, row.no_key) == ("t", 2, True)
