@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from feedframe.functions.text import clean_field, digits_to_long
 from feedframe.operators.layout import Layout
@@ -147,7 +148,9 @@ def export_ledger_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = []
     for name, path in paths.items():
         base = path.rsplit("/feed=", 1)[0]
-        schema = load.tables[name].schema.add("feed", "string").add("workflow", "string")
+        schema = StructType(
+            list(load.tables[name].schema.fields) + [StructField("feed", StringType()), StructField("workflow", StringType())]
+        )
         back = (
             spark.read.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
                                nullValue="\u0000\u0001null\u0001")

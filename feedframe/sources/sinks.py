@@ -88,11 +88,20 @@ def export_by_feed(
 ) -> dict[str, str]:
     """CSV under ``feed=<feed>/workflow=<workflow>`` folders; the control table goes under ``<control_folder>/``.
 
-    Returns, per table, the partition folder written.
+    A single data table is written at ``path`` itself; several go to one folder each. Returns, per table, the
+    partition folder written.
     """
     out = {}
-    for name, df in tables.items():
-        root = f"{path.rstrip('/')}/{control_folder}" if name == control_table else f"{path.rstrip('/')}/{name}"
+    data_tables = [n for n in tables if n != control_table]
+    ordered = data_tables + [n for n in tables if n == control_table]
+    for name in ordered:
+        df = tables[name]
+        if name == control_table:
+            root = f"{path.rstrip('/')}/{control_folder}"
+        elif len(data_tables) == 1:
+            root = path.rstrip("/")
+        else:
+            root = f"{path.rstrip('/')}/{name}"
         (
             df.withColumns({"feed": F.lit(feed), "workflow": F.lit(workflow)})
             .write.mode("errorifexists")
