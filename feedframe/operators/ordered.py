@@ -15,7 +15,8 @@ becomes the job. The operators here split the ordered sequence instead:
    small offset table moves.
 
 Ties (RANGE frames, ranks) are handled by first aggregating to distinct (group, order) values, which the map-side
-partial aggregation shrinks before any shuffle, then running over those and joining back on the value.
+partial aggregation shrinks before any shuffle, then running over those and joining back on the value. Their split
+points are sampled from the raw rows (a pruned scan), so the aggregate itself is computed only once.
 """
 
 from __future__ import annotations
@@ -181,6 +182,8 @@ def value_ranks(
     ``group_rows``. Order is ascending with NULLs first; NULLs equal each other.
     """
     distinct = df.groupBy(*by, *order).agg(F.count(F.lit(1)).alias("__cnt"))
+    keys = [F.col(c) for c in [*by, *order]]
+    points = sample_split_points(df, keys, buckets if buckets is not None else default_buckets(df))
     run = running_aggregate(
         distinct,
         by,
@@ -188,7 +191,7 @@ def value_ranks(
         {"__le": F.col("__cnt")},
         count_as="__dense",
         totals=True,
-        buckets=buckets,
+        split_points=points,
     )
     stats = run.select(
         group_key(list(by) + list(order)).alias("__vk"),
