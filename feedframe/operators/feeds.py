@@ -155,12 +155,19 @@ def trailer_reconciliation(
     largest line_no wins. ``matches`` compares the declared count with the detail count modulo 100, the width of
     the trailer's field, and is false when the declared count is NULL.
     """
-    distinct_lines = lines.groupBy("file_name", "line_no").agg(F.first(col).alias("__v"))
-    clean = distinct_lines.withColumn("__line", drop_trailing_cr(F.col("__v")))
+    clean = lines.withColumn("__line", drop_trailing_cr(F.col(col)))
     is_trailer = F.substring("__line", 1, 1) == trailer_tag
-    per_file = clean.groupBy("file_name").agg(
-        F.count_if(F.substring("__line", 1, 1) == detail_tag).alias("detail_lines"),
-        F.max_by(F.when(is_trailer, trailer_count), F.when(is_trailer, F.col("line_no"))).alias("trailer_count"),
+    # Only the few derived fields cross the shuffle; copies of a line (same file and position) count once.
+    slim = clean.select(
+        "file_name",
+        "line_no",
+        (F.substring("__line", 1, 1) == detail_tag).alias("__detail"),
+        is_trailer.alias("__trailer"),
+        F.when(is_trailer, trailer_count).alias("__count"),
+    ).dropDuplicates(["file_name", "line_no"])
+    per_file = slim.groupBy("file_name").agg(
+        F.count_if("__detail").alias("detail_lines"),
+        F.max_by(F.col("__count"), F.when(F.col("__trailer"), F.col("line_no"))).alias("trailer_count"),
     )
     return per_file.select(
         "file_name",

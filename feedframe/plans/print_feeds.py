@@ -142,22 +142,21 @@ def _tagged(lines: DataFrame, tag: str) -> DataFrame:
 def statement_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statements per print site and dispatch day, with each site's running total over days.
 
-    Copies of a line count once. The NULL day (dispatch time not a valid date) sorts first in a site.
+    Copies of a line count once: only the three fields used are carried into the de-duplication shuffle. The NULL
+    day (dispatch time not a valid date) sorts first in a site.
     """
     lines = read_table(spark, tables_dir, "fixed_feed_lines")
-    distinct_lines = lines.groupBy("file_name", "line_no").agg(F.first("value").alias("value"))
-    detail = fixed_feed_tables(distinct_lines).detail
-    per_day = (
-        detail.select(
-            "prnt_site",
-            strict_date(F.substring("dspch_dttime", 1, 8), "yyyyMMdd").alias("dispatch_date"),
-            digits_to_int(F.col("actual_statement_count"), 5).alias("statements"),
-        )
-        .groupBy("prnt_site", "dispatch_date")
-        .agg(
-            F.count(F.lit(1)).alias("n_details"),
-            F.coalesce(F.sum("statements"), F.lit(0)).cast("long").alias("total_statements"),
-        )
+    detail = fixed_feed_tables(lines).detail
+    per_line = detail.select(
+        "file_name",
+        "line_no",
+        "prnt_site",
+        strict_date(F.substring("dspch_dttime", 1, 8), "yyyyMMdd").alias("dispatch_date"),
+        digits_to_int(F.col("actual_statement_count"), 5).alias("statements"),
+    ).dropDuplicates(["file_name", "line_no"])
+    per_day = per_line.groupBy("prnt_site", "dispatch_date").agg(
+        F.count(F.lit(1)).alias("n_details"),
+        F.coalesce(F.sum("statements"), F.lit(0)).cast("long").alias("total_statements"),
     )
     run = running_aggregate(per_day, ["prnt_site"], [F.col("dispatch_date")], {"running_statements": "total_statements"})
     return run.select(
