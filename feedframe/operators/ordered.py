@@ -38,17 +38,36 @@ def default_buckets(df: DataFrame) -> int:
     return max(1, min(MAX_BUCKETS, shuffle_partitions(df.sparkSession)))
 
 
+def estimated_rows(df: DataFrame) -> float | None:
+    """The optimizer's row estimate for ``df``: its row count when known, else its size over the row width."""
+    try:
+        stats = df._jdf.queryExecution().optimizedPlan().stats()
+        if stats.rowCount().isDefined():
+            return float(str(stats.rowCount().get()))
+        width = max(1, int(df._jdf.schema().defaultSize()))
+        return float(str(stats.sizeInBytes())) / width
+    except Exception:
+        return None
+
+
 def sample_split_points(
     df: DataFrame, keys: Sequence[Column], buckets: int, per_bucket: int = 16, seed: int = 7
 ) -> list[tuple]:
     """Up to ``buckets - 1`` distinct split tuples, sorted, from a bounded uniform sample of ``keys``.
 
-    Values travel as text and are cast back to the key types, so no precision or time zone is lost.
+    Rows are first thinned by a Bernoulli filter sized from the optimizer's row estimate to about four times the
+    wanted sample, so the per-task top-k that picks the final sample merges a bounded number of rows however
+    large the table is. Values travel as text and are cast back to the key types, so no precision or time zone
+    is lost.
     """
     if buckets <= 1:
         return []
+    wanted = buckets * per_bucket
     named = [as_col(k).alias(f"__k{i}") for i, k in enumerate(keys)]
     probe = df.select(*named)
+    rows_estimate = estimated_rows(df)
+    if rows_estimate and rows_estimate > 4 * wanted:
+        probe = probe.where(F.rand(seed + 1) < F.lit(4.0 * wanted / rows_estimate))
     types = [f.dataType for f in probe.schema.fields]
     texts = [
         (F.col(f"__k{i}") if isinstance(t, T.StringType) else F.col(f"__k{i}").cast("string")).alias(f"__t{i}")
@@ -57,7 +76,7 @@ def sample_split_points(
     sample = (
         probe.withColumn("__r", F.rand(seed))
         .orderBy("__r")
-        .limit(buckets * per_bucket)
+        .limit(wanted)
         .orderBy(*[F.col(f"__k{i}").asc_nulls_first() for i in range(len(types))])
         .select(*texts)
     )
