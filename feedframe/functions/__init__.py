@@ -1,0 +1 @@
+"""Column-level helpers that build JVM-side expressions."""

@@ -1,0 +1 @@
+"""Table operators: plain functions from DataFrames to DataFrames."""

@@ -151,13 +151,7 @@ def export_ledger_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
         schema = StructType(
             list(load.tables[name].schema.fields) + [StructField("feed", StringType()), StructField("workflow", StringType())]
         )
-        back = (
-            spark.read.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-                               nullValue="\u0000\u0001null\u0001")
-            .option("basePath", base)
-            .schema(schema)
-            .csv(path)
-        )
+        back = read_csv_exact(spark, path, schema, base_path=base)
         counts.append((name, "ledger_load", "daily", back.count()))
     return _counts_frame(spark, counts, "table_name string, feed string, workflow string, rows long")
 

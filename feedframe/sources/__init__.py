@@ -1,0 +1 @@
+"""Readers and writers for landed files and exported tables."""

@@ -56,9 +56,15 @@ def read_csv(spark: SparkSession, path: str, header: bool = False, schema: Struc
     return reader.csv(path)
 
 
-def read_csv_exact(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read CSV written by :mod:`feedframe.sources.sinks` back with its header and the source types."""
-    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+def read_csv_exact(spark: SparkSession, path: str, schema: StructType | str, base_path: str | None = None) -> DataFrame:
+    """Read CSV written by :mod:`feedframe.sources.sinks` back with its header and the source types.
+
+    With ``base_path`` the ``key=value`` folders between it and ``path`` become columns.
+    """
+    reader = spark.read.options(**CSV_READ_OPTIONS).schema(schema)
+    if base_path:
+        reader = reader.option("basePath", base_path)
+    return reader.csv(path)
 
 
 def read_quoted_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

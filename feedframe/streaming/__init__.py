@@ -1,0 +1 @@
+"""Structured Streaming sources, replay-safe per-batch sinks and streaming jobs."""
