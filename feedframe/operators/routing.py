@@ -133,15 +133,21 @@ class ControlLoad:
     unmatched: DataFrame
 
 
-def load_control_feed(lines: DataFrame, tables: Sequence[ControlTable], col: str = "value") -> ControlLoad:
+def load_control_feed(
+    lines: DataFrame, tables: Sequence[ControlTable], col: str = "value", staging: str | None = None
+) -> ControlLoad:
     """Route mixed-record lines to their tables, cut each table's fields and number its rows.
 
     Each table's rows are ``row_num``, ``file_name``, ``line_no``, then its fields in order (a declared date mask
     follows its date field as ``DATE_FORMAT``), then constants. All fields stay text, as the control file loads
-    them. Routing and numbering run once over all tables; persist ``lines`` when writing every table.
+    them. With ``staging``, the routed and numbered lines are written there once and every table is cut from
+    that written copy, so writing all tables routes and numbers the lines only once.
     """
     routed = route_records(lines, tables, col)
     numbered = number_records(routed.filter(F.col("table_name").isNotNull()).select("file_name", "line_no", col, "table_name"))
+    if staging:
+        numbered.write.mode("errorifexists").parquet(staging)
+        numbered = lines.sparkSession.read.parquet(staging)
     line = F.col(col)
     out: dict[str, DataFrame] = {}
     for t in tables:

@@ -65,14 +65,16 @@ LEDGER_CONTROL = (
 STAGED_POSITIONS = Layout.positions([("id", 1, 3), ("date", 4, 8), ("name", 12, 3), ("salary", 15, 5)])
 
 
-def ledger_load(spark: SparkSession, tables_dir: str) -> ControlLoad:
-    return load_control_feed(read_table(spark, tables_dir, "control_feed_lines"), LEDGER_CONTROL)
+def ledger_load(spark: SparkSession, tables_dir: str, staging: str | None = None) -> ControlLoad:
+    """The ledger tables as lazy DataFrames; with ``staging`` the numbered lines are written there once first."""
+    return load_control_feed(read_table(spark, tables_dir, "control_feed_lines"), LEDGER_CONTROL, staging=staging)
 
 
 def load_ledger_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the ledger files: write the control table, the data table and the unmatched lines; return the data."""
-    load = ledger_load(spark, tables_dir)
-    paths = write_tables({**load.tables, "unmatched": load.unmatched}, work_dir(spark, "ledger-load"))
+    root = work_dir(spark, "ledger-load")
+    load = ledger_load(spark, tables_dir, staging=f"{root}/numbered")
+    paths = write_tables({**load.tables, "unmatched": load.unmatched}, root)
     return spark.read.parquet(paths[DATA_TABLE])
 
 
@@ -131,8 +133,9 @@ def _counts_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFr
 
 def export_ledger_tables_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export each loaded table as CSV with a header under ``<feed>/<table>/`` and count the rows read back."""
-    load = ledger_load(spark, tables_dir)
-    paths = export_tables_csv(load.tables, work_dir(spark, "ledger-csv"), feed="ledger_load")
+    root = work_dir(spark, "ledger-csv")
+    load = ledger_load(spark, tables_dir, staging=f"{root}/numbered")
+    paths = export_tables_csv(load.tables, root, feed="ledger_load")
     counts = []
     for name, path in paths.items():
         back = read_csv_exact(spark, path, load.tables[name].schema)
@@ -142,8 +145,8 @@ def export_ledger_tables_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_ledger_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export loaded tables as CSV under feed= and workflow= folders, control records apart; count rows read back."""
-    load = ledger_load(spark, tables_dir)
     root = work_dir(spark, "ledger-by-feed")
+    load = ledger_load(spark, tables_dir, staging=f"{root}-numbered")
     paths = export_by_feed(load.tables, root, "ledger_load", "daily", control_table=CONTROL_TABLE)
     counts = []
     for name, path in paths.items():
