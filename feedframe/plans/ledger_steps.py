@@ -95,3 +95,26 @@ COUNT_ZERO_STEPS_SQL = """
 SELECT CAST(count(*) AS BIGINT) AS total_rows, CAST(count(*) FILTER (WHERE "count" = 0) AS BIGINT) AS zero_rows
 FROM ledger_steps
 """
+
+_PAIR_TEXT = {
+    "ledger_id": "CAST(ledger_id AS VARCHAR)",
+    "step_col": "step_col",
+    "step_name": "step_name",
+    "status": "status",
+    "count": 'CAST("count" AS VARCHAR)',
+    "debit": "printf('%.2f', debit)",
+    "credit": "printf('%.2f', credit)",
+    "posted_at": "strftime(posted_at, '%Y-%m-%d %H:%M:%S.%f')",
+    "adj_count": "CAST(adj_count AS VARCHAR)",
+    "adj_debit": "printf('%.2f', adj_debit)",
+    "adj_credit": "printf('%.2f', adj_credit)",
+    "adj_amount": "printf('%.2f', adj_amount)",
+}
+
+# Doubles exactly at a rounding midpoint may round either way, so compare this one with a tolerance of one cent.
+LEDGER_TOTALS_AS_PAIRS_SQL = "WITH t AS (SELECT s.*, r.adj_count, r.adj_debit, r.adj_credit, r.adj_amount FROM ledger_steps s JOIN ({}) r USING (entry_id))\n".format(
+    LEDGER_RUNNING_TOTALS_SQL
+) + "\nUNION ALL\n".join(
+    f"SELECT entry_id, '{key}' AS key, CASE WHEN {'\"count\"' if key == 'count' else key} IS NULL THEN NULL ELSE {expr} END AS value FROM t"
+    for key, expr in _PAIR_TEXT.items()
+)

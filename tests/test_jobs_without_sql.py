@@ -188,3 +188,18 @@ def test_store_new_offsets_survives_replay_and_redelivery(spark, scratch):
     J.store_new_offsets(b1, 1, path)
     stored = sorted(r.offset for r in spark.read.parquet(path).collect())
     assert stored == [1, 2, 3]
+
+
+def test_ledger_pairs_match_sql_within_a_cent(spark, tables_dir):
+    from tests.oracle import duck_rows
+
+    cols, rows = duck_rows(tables_dir, LS.LEDGER_TOTALS_AS_PAIRS_SQL)
+    expected = {(r[0], r[1]): r[2] for r in rows}
+    got = {(r.entry_id, r.key): r.value for r in LS.ledger_totals_as_pairs(spark, tables_dir).collect()}
+    assert got.keys() == expected.keys()
+    for k, v in got.items():
+        e = expected[k]
+        if k[1] in ("debit", "credit", "adj_debit", "adj_credit", "adj_amount") and v is not None and e is not None:
+            assert abs(float(v) - float(e)) <= 0.0100001 and len(v.split(".")[1]) == 2, (k, v, e)
+        else:
+            assert v == e, (k, v, e)
