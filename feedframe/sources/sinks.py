@@ -12,22 +12,29 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedframe.functions.columns import group_key
 from feedframe.sources.files import AVRO, CSV_NULL_MARKER, CSV_WRITE_OPTIONS, resolve_format
 
-# Each folder's rows are spread over at most this many writer tasks (and files).
-FOLDER_SPREAD = 8
+# Rows per written file that a folder is split into when it is large.
+ROWS_PER_FILE = 1_000_000
 
 
-def spread_for_folders(df: DataFrame, by: Sequence[str], spread: int = FOLDER_SPREAD) -> DataFrame:
-    """Hash rows on the folder keys plus a small salt, over the session's shuffle width.
+def spread_for_folders(df: DataFrame, by: Sequence[str], rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Hash rows on the folder keys plus a per-folder salt, over the session's shuffle width.
 
-    A folder's rows go to at most ``spread`` tasks, so a hot folder is written in parallel while small folders
-    stay in one file; all tasks write at once. (A write straight from a few input splits makes one task create
-    every folder in turn, which dominates when a layout has thousands of folders.)
+    Each folder is split into ``ceil(rows / rows_per_file)`` pieces, from a count per folder (a small aggregate,
+    one row per folder, joined back null-safely and broadcast when small). A hot folder is therefore written by as
+    many tasks as its size needs, a small folder by one task into one file, and all tasks write at once; a write
+    straight from a few input splits would make one task create every folder in turn.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
-    return df.repartition(n, *[F.col(c) for c in by], salt)
+    key = group_key(by)
+    pieces = df.groupBy(key.alias("__fk")).agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).cast("long").alias("__pieces")
+    )
+    keyed = df.withColumn("__fk", key).join(pieces, "__fk", "left")
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("__pieces"))
+    return keyed.repartition(n, *[F.col(c) for c in by], salt).drop("__fk", "__pieces")
 
 
 def write_tables(
@@ -48,8 +55,8 @@ def write_tables(
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], fmt: str = AVRO, mode: str = "errorifexists") -> str:
     """Write ``df`` as ``key=value`` folders of ``by``; error-if-exists by default, or ``append``.
 
-    Rows are spread with :func:`spread_for_folders`: a hot folder is written by several tasks, and no task
-    creates every folder in turn.
+    Rows are spread with :func:`spread_for_folders`: a hot folder is written by as many tasks as its size needs,
+    and no task creates every folder in turn.
     """
     (
         spread_for_folders(df, by)
