@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedframe.operators.columns import recode
 from feedframe.operators.ordered import neighbour_values, ntile_of, running_aggregate, value_ranks
-from feedframe.operators.windows import group_summary, with_group_stats
+from feedframe.operators.windows import group_max_first, group_summary, with_group_stats
 from feedframe.session import read_table
 
 # Staff gender codes and their words; anything else is unknown.
@@ -52,10 +52,8 @@ def department_salary_summary(spark: SparkSession, tables_dir: str) -> DataFrame
 def top_salary_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per country, the highest salary and the name of its earner (ties to the smallest staff_id)."""
     staff = read_table(spark, tables_dir, "staff")
-    first = F.struct(F.col("salary").isNull(), -F.col("salary"), F.col("staff_id"))
-    return staff.groupBy("country").agg(
-        F.max("salary").alias("max_salary"), F.min_by(F.col("employee_name"), first).alias("top_name")
-    )
+    top = group_max_first(staff, ["country"], "salary", "employee_name", [("salary", False), ("staff_id", True)])
+    return top.select("country", "max_salary", F.col("employee_name").alias("top_name"))
 
 
 def top_paid_staff(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
