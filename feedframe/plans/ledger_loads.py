@@ -78,6 +78,11 @@ def load_ledger_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(paths[DATA_TABLE])
 
 
+def ledger_unmatched_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger lines that no control-file table accepts, as the load sets them aside."""
+    return ledger_load(spark, tables_dir).unmatched.select("file_name", "line_no", "value")
+
+
 def ledger_control_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The numbered control records of every ledger file, with their declared date mask."""
     return ledger_load(spark, tables_dir).tables[CONTROL_TABLE]
@@ -238,3 +243,8 @@ SELECT file_name, line_no, substring(value, 1, 3) AS id, substring(value, 4, 8)
   CASE WHEN regexp_matches(substring(value, 15, 5), '^[0-9]{1,5}$') THEN CAST(substring(value, 15, 5) AS INTEGER) END AS salary
 FROM control_feed_lines WHERE starts_with(value, '5')
 """
+
+LEDGER_UNMATCHED_SQL = f"""
+SELECT file_name, line_no, value FROM control_feed_lines
+WHERE NOT (length(value) > 0 AND {_clean(1, 1)} IN ('9', '5'))
+"""

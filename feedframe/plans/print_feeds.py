@@ -134,6 +134,11 @@ def fixed_feed_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apply_width_layout(_tagged(lines, "H"), FIXED_LAYOUTS["H"], col="__line")
 
 
+def fixed_feed_trailers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trailer record of every landed fixed-width file: declared detail count and header/trailer count."""
+    return fixed_feed_tables(read_table(spark, tables_dir, "fixed_feed_lines")).trailer
+
+
 def _tagged(lines: DataFrame, tag: str) -> DataFrame:
     """Lines whose cleaned text starts with ``tag``."""
     return lines.filter(F.substring("__line", 1, 1) == tag)
@@ -290,3 +295,9 @@ SELECT file_name, line_no, run_id, prnt_job_id, prnt_site,
   CASE WHEN regexp_matches(logic_pg_cnt, '^[+-]?[0-9]+$') THEN TRY_CAST(logic_pg_cnt AS INTEGER) END AS logic_pg_cnt
 FROM d
 """
+
+FIXED_FEED_TRAILERS_SQL = """
+WITH l AS (SELECT file_name, line_no, regexp_replace(value, '\\r$', '') AS v FROM fixed_feed_lines)
+SELECT file_name, line_no, trim(substring(v, 2, 2)) AS total_logical_records, trim(substring(v, 4, 1)) AS rec_cnt_head_trail
+FROM l WHERE substring(v, 1, 1) = 'T'
+"""

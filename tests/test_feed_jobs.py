@@ -19,6 +19,8 @@ CASES = [
     (P.scrubbed_feed_lines, P.SCRUBBED_LINES_SQL),
     (P.pipe_lines_without_tag, P.PIPE_LINES_WITHOUT_TAG_SQL),
     (P.typed_fixed_feed_details, P.TYPED_DETAILS_SQL),
+    (P.fixed_feed_trailers, P.FIXED_FEED_TRAILERS_SQL),
+    (L.ledger_unmatched_lines, L.LEDGER_UNMATCHED_SQL),
     (L.load_ledger_files, L.LEDGER_DATA_SQL),
     (L.ledger_control_records, L.LEDGER_CONTROL_RECORDS_SQL),
     (L.routed_ledger_lines, L.ROUTED_LINES_SQL),
