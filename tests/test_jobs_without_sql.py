@@ -203,3 +203,13 @@ def test_ledger_pairs_match_sql_within_a_cent(spark, tables_dir):
             assert abs(float(v) - float(e)) <= 0.0100001 and len(v.split(".")[1]) == 2, (k, v, e)
         else:
             assert v == e, (k, v, e)
+
+
+def test_parsed_packages_one_row_per_package(spark, tables_dir):
+    docs = _documents(tables_dir)
+    expected = Counter()
+    for doc_id, doc in docs.items():
+        for p in doc.get("result") or []:
+            expected[(doc_id, p.get("package_id"))] += 1
+    got = Counter((r.doc_id, r.package_id) for r in PK.parse_package_json_strings(spark, tables_dir).collect())
+    assert got == expected
