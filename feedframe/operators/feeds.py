@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from feedframe.functions.columns import as_col, as_predicate
 from feedframe.functions.text import drop_trailing_cr, regex_literal, slice_chars, typed
-from feedframe.operators.layout import Layout
+from feedframe.operators.layout import Layout, layouts_from_json
 
 LINE_KEYS = ("file_name", "line_no")
 
@@ -31,6 +31,13 @@ def slice_fixed(df: DataFrame, layout: Layout, col: str = "value", keep: Sequenc
     return df.select(*[F.col(k) for k in keep], *cols)
 
 
+def slice_by_layout(df: DataFrame, layout: Layout | str, col: str = "value", keep: Sequence[str] = LINE_KEYS) -> DataFrame:
+    """:func:`slice_fixed` with the layout given as an object or as position-form JSON text (``To`` is a length)."""
+    if isinstance(layout, str):
+        layout = layouts_from_json(layout)["schema"]
+    return slice_fixed(df, layout, col, keep)
+
+
 def apply_width_layout(
     df: DataFrame,
     layout: Layout,

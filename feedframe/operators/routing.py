@@ -180,6 +180,11 @@ def control_record_counts(lines: DataFrame, control_tag: str = "9", col: str = "
     )
 
 
+def check_control_record(control_table: DataFrame) -> DataFrame:
+    """One row: whether a loaded control table holds exactly one record (a count check, not a checksum)."""
+    return control_table.agg((F.count(F.lit(1)) == 1).alias("has_one_control"))
+
+
 def split_control_detail(load: ControlLoad, control: str, detail: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The control table and one detail table (the named one, or the first other table)."""
     others = [n for n in load.tables if n != control]

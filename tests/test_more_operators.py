@@ -97,3 +97,16 @@ def test_stream_helpers(spark, scratch):
     query = console_sink(spark.readStream.schema("id long").parquet(folder), rows=2, trigger={"availableNow": True})
     query.awaitTermination()
     assert query.exception() is None
+
+
+def test_slice_by_json_layout_and_control_check(spark):
+    from feedframe.operators.feeds import slice_by_layout
+    from feedframe.operators.routing import check_control_record
+
+    # Made-up staged lines and layout for the test.
+    lines = spark.createDataFrame([("f", 1, "0010101 nam12345"), ("f", 2, "002")], "file_name string, line_no long, value string")
+    layout = '{"schema": [{"Column": "id", "From": "1", "To": "3"}, {"Column": "name", "From": "8", "To": "4"}]}'
+    got = sorted((r.id, r.name) for r in slice_by_layout(lines, layout).collect())
+    assert got == [("001", " nam"), ("002", "")]
+    assert check_control_record(lines).first().has_one_control is False
+    assert check_control_record(lines.limit(1)).first().has_one_control is True
