@@ -232,3 +232,13 @@ def test_position_filter_date_tag_and_max_rank(spark):
     msgs = spark.createDataFrame([("t", 0, 5, None, b"ab")], "topic string, partition int, offset long, key binary, value binary")
     row = project_messages(msgs, "topic", "octet_length(value) AS n", F.col("key").isNull().alias("no_key")).first()
     assert (row.topic, row.n, row.no_key) == ("t", 2, True)
+
+
+def test_read_lines_in_a_single_byte_encoding(spark, scratch):
+    # Made-up Latin-1 ledger line for the test: an accented name must stay one character per byte.
+    folder = os.path.join(scratch, "latin1")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "l.txt"), "wb") as fh:
+        fh.write("5 José 00120\n".encode("latin-1"))
+    row = read_lines(spark, folder, encoding="ISO-8859-1").first()
+    assert row.value == "5 José 00120" and row.value[7:12] == "00120"
