@@ -6,8 +6,8 @@ becomes the job. The operators here split the ordered sequence instead:
 
 1. Sample the (group, order) keys once and fix ``buckets - 1`` split points as literals. The sample is a bounded
    top-k on a random column, so at most ``buckets * per_bucket`` keys reach the driver.
-2. Give every row its bucket with a balanced ``CASE`` tree over struct comparisons (log2(buckets) comparisons per
-   row, all inside code generation). Equal keys always share a bucket, and NULLs sort first.
+2. Give every row its bucket by a binary search over the sorted split points (log2(buckets) struct comparisons
+   per row, all inside code generation). Equal keys always share a bucket, and NULLs sort first.
 3. Run the window inside each (bucket, group): one shuffle of the data, split evenly even for a hot group.
 4. Total each (bucket, group), a table of at most ``buckets + groups`` rows, and add the totals of earlier buckets
    with a second window over that small table, partitioned by group (a group spans at most ``buckets`` rows there).
@@ -21,6 +21,7 @@ points are sampled from the raw rows (a pruned scan), so the aggregate itself is
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,7 +31,7 @@ from pyspark.sql import types as T
 from feedframe.functions.columns import as_col, group_key
 from feedframe.session import shuffle_partitions
 
-MAX_BUCKETS = 4096
+MAX_BUCKETS = 65536
 
 
 def default_buckets(df: DataFrame) -> int:
@@ -44,8 +45,10 @@ def estimated_rows(df: DataFrame) -> float | None:
         stats = df._jdf.queryExecution().optimizedPlan().stats()
         if stats.rowCount().isDefined():
             return float(str(stats.rowCount().get()))
-        width = max(1, int(df._jdf.schema().defaultSize()))
-        return float(str(stats.sizeInBytes())) / width
+        size = float(str(stats.sizeInBytes()))
+        if size >= float(df.sparkSession.conf.get("spark.sql.defaultSizeInBytes", str(2**63 - 1))) / 2:
+            return None  # the optimizer does not know this plan's size
+        return size / max(1, int(df._jdf.schema().defaultSize()))
     except Exception:
         return None
 
@@ -65,22 +68,27 @@ def sample_split_points(
     wanted = buckets * per_bucket
     named = [as_col(k).alias(f"__k{i}") for i, k in enumerate(keys)]
     probe = df.select(*named)
-    rows_estimate = estimated_rows(df)
-    if rows_estimate and rows_estimate > 4 * wanted:
-        probe = probe.where(F.rand(seed + 1) < F.lit(4.0 * wanted / rows_estimate))
     types = [f.dataType for f in probe.schema.fields]
     texts = [
         (F.col(f"__k{i}") if isinstance(t, T.StringType) else F.col(f"__k{i}").cast("string")).alias(f"__t{i}")
         for i, t in enumerate(types)
     ]
-    sample = (
-        probe.withColumn("__r", F.rand(seed))
-        .orderBy("__r")
-        .limit(wanted)
-        .orderBy(*[F.col(f"__k{i}").asc_nulls_first() for i in range(len(types))])
-        .select(*texts)
-    )
-    rows = [tuple(r) for r in sample.collect()]
+    rows_estimate = estimated_rows(df)
+    fraction = 4.0 * wanted / rows_estimate if rows_estimate else 1.0
+    while True:
+        thinned = probe.where(F.rand(seed + 1) < F.lit(fraction)) if fraction < 1.0 else probe
+        sample = (
+            thinned.withColumn("__r", F.rand(seed))
+            .orderBy("__r")
+            .limit(wanted)
+            .orderBy(*[F.col(f"__k{i}").asc_nulls_first() for i in range(len(types))])
+            .select(*texts)
+        )
+        rows = [tuple(r) for r in sample.collect()]
+        # An overestimated row count thins too much: retry with a larger fraction, still bounded per task.
+        if fraction >= 1.0 or len(rows) >= wanted // 2:
+            break
+        fraction = min(1.0, fraction * 16)
     if not rows:
         return []
     points: list[tuple] = []
@@ -95,14 +103,23 @@ def _with_types(points: list[tuple], types: list[T.DataType]) -> list[tuple]:
     return [tuple((v, t) for v, t in zip(p, types)) for p in points]
 
 
+def _key_struct(keys: Sequence[Column]) -> Column:
+    return F.struct(*[as_col(k).alias(f"k{i}") for i, k in enumerate(keys)])
+
+
+def _point_literals(split_points: Sequence[tuple]) -> list[Column]:
+    return [F.struct(*[F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in enumerate(p)]) for p in split_points]
+
+
 def range_bucket(keys: Sequence[Column], split_points: Sequence[tuple]) -> Column:
-    """Bucket number = how many split points sort strictly before the key tuple (NULLs first)."""
+    """Bucket number = how many split points sort strictly before the key tuple (NULLs first).
+
+    One balanced ``CASE`` tree: right for a few dozen split points. :func:`with_range_bucket` scales to thousands.
+    """
     if not split_points:
         return F.lit(0)
-    key = F.struct(*[as_col(k).alias(f"k{i}") for i, k in enumerate(keys)])
-    lits = [
-        F.struct(*[F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in enumerate(p)]) for p in split_points
-    ]
+    key = _key_struct(keys)
+    lits = _point_literals(split_points)
 
     def tree(lo: int, hi: int) -> Column:
         if lo >= hi:
@@ -113,6 +130,38 @@ def range_bucket(keys: Sequence[Column], split_points: Sequence[tuple]) -> Colum
     return tree(0, len(lits))
 
 
+def _points_array(split_points: Sequence[tuple]) -> Column:
+    """All split points as one array literal: a JSON text parsed once (constant-folded), cast to the key types."""
+    types = [t for _, t in split_points[0]]
+    text_type = T.ArrayType(T.StructType([T.StructField(f"k{i}", T.StringType()) for i in range(len(types))]))
+    typed_type = T.ArrayType(T.StructType([T.StructField(f"k{i}", t) for i, t in enumerate(types)]))
+    doc = json.dumps([{f"k{i}": v for i, (v, _) in enumerate(p)} for p in split_points])
+    return F.from_json(F.lit(doc), text_type).cast(typed_type)
+
+
+# Up to this many split points a single CASE tree is used; beyond it, a binary search over one array literal.
+TREE_POINTS = 63
+
+
+def with_range_bucket(df: DataFrame, keys: Sequence[Column], split_points: Sequence[tuple], out: str) -> DataFrame:
+    """Add the range bucket of ``keys`` as column ``out``.
+
+    Beyond a few dozen split points the bucket is found by a branch-free binary search: one projection per halving
+    step compares the key with one element of a single sorted array literal, so the plan and generated code grow
+    with log2(buckets) instead of with the number of buckets.
+    """
+    if len(split_points) <= TREE_POINTS:
+        return df.withColumn(out, range_bucket(keys, split_points))
+    bounds = _points_array(split_points)
+    staged = df.withColumn("__key", _key_struct(keys)).withColumn(out, F.lit(0))
+    step = 1 << (len(split_points).bit_length() - 1)
+    while step >= 1:
+        probe = F.get(bounds, F.col(out) + (step - 1))
+        staged = staged.withColumn(out, F.when(probe < F.col("__key"), F.col(out) + step).otherwise(F.col(out)))
+        step //= 2
+    return staged.drop("__key")
+
+
 def running_aggregate(
     df: DataFrame,
     by: Sequence[str],
@@ -139,7 +188,7 @@ def running_aggregate(
     n_buckets = buckets if buckets is not None else default_buckets(df)
     points = split_points if split_points is not None else sample_split_points(df, keys, n_buckets)
 
-    base = df.withColumn("__g", group_key(by)).withColumn("__b", range_bucket(keys, points))
+    base = with_range_bucket(df.withColumn("__g", group_key(by)), keys, points, "__b")
     vals = {name: as_col(expr) for name, expr in sums.items()}
     for name, expr in vals.items():
         base = base.withColumn(f"__v_{name}", expr)

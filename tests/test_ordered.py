@@ -81,3 +81,32 @@ def test_ntile_and_neighbours(spark):
     a = {r.id: (r.tile, r.lag2, r.lead2) for r in got.collect()}
     b = {r.id: (r.tile, r.lag2, r.lead2) for r in exp.collect()}
     assert a == b
+
+
+def test_many_buckets_use_the_binary_search_and_still_match(spark):
+    df = _df(spark)
+    got = running_aggregate(df, ["g"], ["o", "id"], {"run": "v"}, count_as="pos", buckets=300)
+    w = Window.partitionBy("g").orderBy(F.col("o").asc_nulls_first(), "id")
+    exp = df.select("id", F.sum("v").over(w).alias("run"), F.row_number().over(w).alias("pos"))
+    a = {r.id: (None if r.run is None else round(r.run, 6), r.pos) for r in got.collect()}
+    b = {r.id: (None if r.run is None else round(r.run, 6), r.pos) for r in exp.collect()}
+    assert a == b
+    ranks = value_ranks(df, ["g"], ["o"], buckets=300)
+    v = Window.partitionBy("g").orderBy(F.col("o").asc_nulls_first())
+    exp_r = df.select("id", F.rank().over(v).alias("rank"), F.cume_dist().over(v).alias("cd"))
+    assert {(r.id, r.rank, round(r.cume_dist, 9)) for r in ranks.collect()} == {
+        (r.id, r.rank, round(r.cd, 9)) for r in exp_r.collect()
+    }
+
+
+def test_bucket_search_matches_the_case_tree(spark):
+    from feedframe.operators.ordered import range_bucket, sample_split_points, with_range_bucket
+
+    df = spark.createDataFrame(
+        [(g, o, str(o)) for g in (None, "a", "b") for o in (None, *range(40))], "g string, o long, t string"
+    )
+    keys = [F.col("g"), F.col("o"), F.col("t")]
+    points = sample_split_points(df, keys, 100)
+    assert len(points) > 63
+    got = with_range_bucket(df, keys, points, "x").withColumn("y", range_bucket(keys, points))
+    assert got.filter("x != y").count() == 0
