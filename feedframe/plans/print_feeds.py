@@ -23,7 +23,7 @@ from feedframe.operators.feeds import (
     unmatched_lines,
 )
 from feedframe.operators.layout import Layout
-from feedframe.operators.ordered import running_aggregate
+from feedframe.operators.ordered import default_buckets, running_aggregate, sample_split_points
 from feedframe.session import read_table, work_dir
 from feedframe.sources.sinks import write_tables
 
@@ -163,7 +163,12 @@ def statement_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_details"),
         F.coalesce(F.sum("statements"), F.lit(0)).cast("long").alias("total_statements"),
     )
-    run = running_aggregate(per_day, ["prnt_site"], [F.col("dispatch_date")], {"running_statements": "total_statements"})
+    # Split points come from the detail scan, so sampling does not re-run the de-duplication and grouping.
+    day_keys = [F.col("prnt_site"), strict_date(F.substring("dspch_dttime", 1, 8), "yyyyMMdd")]
+    points = sample_split_points(detail, day_keys, default_buckets(detail))
+    run = running_aggregate(
+        per_day, ["prnt_site"], [F.col("dispatch_date")], {"running_statements": "total_statements"}, split_points=points
+    )
     return run.select(
         "prnt_site", "dispatch_date", "n_details", "total_statements",
         F.col("running_statements").cast("long").alias("running_statements"),

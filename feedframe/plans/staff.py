@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedframe.operators.columns import recode
-from feedframe.operators.ordered import neighbour_values, ntile_of, running_aggregate, value_ranks
+from feedframe.operators.ordered import (
+    default_buckets,
+    neighbour_values,
+    ntile_of,
+    running_aggregate,
+    sample_split_points,
+    value_ranks,
+)
 from feedframe.operators.windows import group_max_first, group_summary, with_group_stats
 from feedframe.session import read_table
 
@@ -22,11 +29,12 @@ GENDER_WORDS = {"M": "Male", "F": "Female"}
 def salary_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per department, in salary order (NULLs first, then staff_id): position, ranks, tiles and neighbours."""
     staff = read_table(spark, tables_dir, "staff").select("staff_id", "department", "salary")
-    pos = running_aggregate(
-        staff, ["department"], [F.col("salary"), F.col("staff_id")], count_as="row_num", totals=True
-    )
-    ranked = value_ranks(pos, ["department"], ["salary"])
-    near = neighbour_values(ranked, ["department"], "row_num", "salary", {"lag_salary": -2, "lead_salary": 2})
+    ranked = value_ranks(staff, ["department"], ["salary"])
+    order = [F.col("salary"), F.col("staff_id")]
+    # Split points come from the plain scan, so sampling does not re-run the ranking shuffles.
+    points = sample_split_points(staff, [F.col("department"), *order], default_buckets(staff))
+    pos = running_aggregate(ranked, ["department"], order, count_as="row_num", totals=True, split_points=points)
+    near = neighbour_values(pos, ["department"], "row_num", "salary", {"lag_salary": -2, "lead_salary": 2})
     return near.select(
         "staff_id", "department", "salary",
         F.col("row_num").cast("int").alias("row_num"),
