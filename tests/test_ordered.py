@@ -110,3 +110,19 @@ def test_bucket_search_matches_the_case_tree(spark):
     assert len(points) > 63
     got = with_range_bucket(df, keys, points, "x").withColumn("y", range_bucket(keys, points))
     assert got.filter("x != y").count() == 0
+
+
+def test_hot_group_spreads_over_buckets(spark):
+    from feedframe.operators.ordered import sample_split_points, with_range_bucket
+
+    # Half of all rows belong to one group, as a shared hot ledger would.
+    df = spark.range(0, 200_000).select(
+        F.when(F.col("id") % 2 == 0, F.lit(1)).otherwise(F.col("id") % 1000).alias("g"), F.col("id").alias("o")
+    )
+    keys = [F.col("g"), F.col("o")]
+    spread = with_range_bucket(df, keys, sample_split_points(df, keys, 64), "b")
+    sizes = spread.groupBy("b", "g").count()
+    largest = sizes.agg(F.max("count")).first()[0]
+    assert largest < 200_000 * 0.05, largest
+    hot_buckets = sizes.filter("g = 1").count()
+    assert hot_buckets >= 16, hot_buckets
