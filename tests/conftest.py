@@ -40,9 +40,7 @@ def tables_dir(request):
     root = _data_root()
     path = os.path.join(root, request.param)
     if not os.path.isdir(path):
-        path = os.path.join(os.path.dirname(root.rstrip("/")), request.param)
-    if not os.path.isdir(path):
-        pytest.skip(f"{request.param} tables not found")
+        pytest.skip(f"{request.param} tables not found under TEST_DATA_DIR")
     return path
 
 
