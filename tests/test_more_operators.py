@@ -110,3 +110,16 @@ def test_slice_by_json_layout_and_control_check(spark):
     assert got == [("001", " nam"), ("002", "")]
     assert check_control_record(lines).first().has_one_control is False
     assert check_control_record(lines.limit(1)).first().has_one_control is True
+
+
+def test_command_line_runs_a_job(spark, sf_dir, scratch):
+    import pytest
+
+    from feedframe.__main__ import main, resolve_job
+
+    out = os.path.join(scratch, "headers")
+    assert main(["print_feeds.fixed_feed_headers", sf_dir, out]) == out
+    assert spark.read.parquet(out).count() > 0
+    assert resolve_job("streaming.jobs.stream_word_counts").__name__ == "stream_word_counts"
+    with pytest.raises(ValueError):
+        resolve_job("print_feeds.no_such_job")
