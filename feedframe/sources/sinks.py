@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedframe.functions.columns import group_key
+from feedframe.session import shuffle_partitions
 from feedframe.sources.files import AVRO, CSV_NULL_MARKER, CSV_WRITE_OPTIONS, resolve_format
 
 # Rows per written file that a folder is split into when it is large.
@@ -27,7 +28,7 @@ def spread_for_folders(df: DataFrame, by: Sequence[str], rows_per_file: int = RO
     many tasks as its size needs, a small folder by one task into one file, and all tasks write at once; a write
     straight from a few input splits would make one task create every folder in turn.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    n = shuffle_partitions(df.sparkSession)
     key = group_key(by)
     pieces = df.groupBy(key.alias("__fk")).agg(
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).cast("long").alias("__pieces")
