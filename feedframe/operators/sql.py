@@ -28,10 +28,16 @@ def bind_placeholders(text: str) -> str:
 def run_sql_file(
     spark: SparkSession, path: str, params: Mapping, tables: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """Run a stored query from a file with named parameters bound, over named DataFrames."""
-    with open(path, encoding="utf-8") as fh:
-        text = fh.read()
-    return run_stored_query(spark, text, params, tables)
+    """Run a stored query from a file (local, or any file system Spark reads) with named parameters bound."""
+    return run_stored_query(spark, read_query_text(spark, path), params, tables)
+
+
+def read_query_text(spark: SparkSession, path: str) -> str:
+    """The text of a stored query: a driver-local file directly, any other path through Spark's text reader."""
+    if "://" not in path and not path.startswith("file:"):
+        with open(path, encoding="utf-8") as fh:
+            return fh.read()
+    return spark.read.text(path, wholetext=True).first()[0]
 
 
 def run_stored_query(spark: SparkSession, text: str, params: Mapping, tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -123,3 +123,14 @@ def test_command_line_runs_a_job(spark, sf_dir, scratch):
     assert resolve_job("streaming.jobs.stream_word_counts").__name__ == "stream_word_counts"
     with pytest.raises(ValueError):
         resolve_job("print_feeds.no_such_job")
+
+
+def test_stored_query_files_local_and_by_uri(spark, scratch):
+    from feedframe.operators.sql import run_sql_file
+
+    path = os.path.join(scratch, "check.sql")
+    with open(path, "w") as fh:
+        fh.write("SELECT * FROM runs WHERE test = :test")
+    runs = spark.createDataFrame([(1, "test1"), (2, "test2")], "id long, test string")
+    assert run_sql_file(spark, path, {"test": "test1"}, {"runs": runs}).count() == 1
+    assert run_sql_file(spark, "file://" + path, {"test": "test2"}, {"runs": runs}).first().id == 2
