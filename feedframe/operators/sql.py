@@ -43,7 +43,7 @@ def read_query_text(spark: SparkSession, path: str) -> str:
 def run_stored_query(spark: SparkSession, text: str, params: Mapping, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Bind the parameters of stored query text and run it over named DataFrames.
 
-    Table names in the text are given as ``{name}`` references to the keyword DataFrames.
+    Each table name in the text refers to the DataFrame given under that name; no session view is registered.
     """
     bound = bind_placeholders(text)
     for name in tables:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feedframe.operators.aggregates import count_gate
 from feedframe.operators.columns import classify, extract_json_keys, stamp_message
 from feedframe.operators.nested import replicate_rows
-from feedframe.operators.sql import run_stored_query
+from feedframe.operators.sql import read_query_text, run_stored_query
 from feedframe.session import read_table, work_dir
 from feedframe.sources.files import AVRO, read_partitioned
 from feedframe.sources.sinks import write_partitioned, write_partitioned_text
@@ -33,8 +33,7 @@ STATUS_TEMPLATE = "1) total records: {total}\n2) total failed: {failed}\n3) over
 
 def count_gate_check(spark: SparkSession, tables_dir: str, test: str = "test1") -> DataFrame:
     """Run the stored check query with ``test`` bound as a parameter; one row with the count and PASS/FAIL."""
-    with open(STORED_CHECK, encoding="utf-8") as fh:
-        text = fh.read()
+    text = read_query_text(spark, STORED_CHECK)
     rows = run_stored_query(spark, text, {"test": test}, {"check_runs": read_table(spark, tables_dir, "check_runs")})
     return count_gate(rows)
 
