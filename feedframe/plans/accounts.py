@@ -120,3 +120,9 @@ SECTOR_PAIRS_SQL = """
 SELECT l.sector_name AS sector_name_1, l.finance AS finance_1, r.sector_name AS sector_name_2, r.finance AS finance_2
 FROM sectors l CROSS JOIN sectors r
 """
+
+# On the landed sectors, health is 0 on every row and so is dropped; the other five flags remain.
+SECTOR_FLAGS_SQL = """
+SELECT a.acct_id, a.company_name, a.sector, s.automotive_sports, s.cleantech, s.entertainment, s.manufacturing, s.finance
+FROM accounts a JOIN sectors s ON a.sector = s.sector_name
+"""

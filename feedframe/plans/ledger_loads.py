@@ -248,3 +248,18 @@ LEDGER_UNMATCHED_SQL = f"""
 SELECT file_name, line_no, value FROM control_feed_lines
 WHERE NOT (length(value) > 0 AND {_clean(1, 1)} IN ('9', '5'))
 """
+
+_TABLE_ROWS = f"""
+SELECT 'PRKEY_REC_CONTROL_T' AS table_name,
+       CAST(count(*) FILTER (WHERE length(value) > 0 AND {_clean(1, 1)} = '9') AS BIGINT) AS rows
+FROM control_feed_lines
+UNION ALL
+SELECT 'DATA_STG', CAST(count(*) FILTER (WHERE length(value) > 0 AND {_clean(1, 1)} = '5') AS BIGINT)
+FROM control_feed_lines
+"""
+
+EXPORT_TABLES_CSV_SQL = _TABLE_ROWS
+
+EXPORT_BY_FEED_SQL = f"""
+SELECT table_name, 'ledger_load' AS feed, 'daily' AS workflow, rows FROM ({_TABLE_ROWS})
+"""

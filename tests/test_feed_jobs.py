@@ -28,6 +28,8 @@ CASES = [
     (L.ledger_control_check, L.CONTROL_CHECK_SQL),
     (L.ledger_totals_reconciliation, L.TOTALS_RECONCILIATION_SQL),
     (L.staged_positions, L.STAGED_POSITIONS_SQL),
+    (L.export_ledger_tables_csv, L.EXPORT_TABLES_CSV_SQL),
+    (L.export_ledger_by_feed, L.EXPORT_BY_FEED_SQL),
 ]
 
 
