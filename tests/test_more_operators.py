@@ -134,3 +134,11 @@ def test_stored_query_files_local_and_by_uri(spark, scratch):
     runs = spark.createDataFrame([(1, "test1"), (2, "test2")], "id long, test string")
     assert run_sql_file(spark, path, {"test": "test1"}, {"runs": runs}).count() == 1
     assert run_sql_file(spark, "file://" + path, {"test": "test2"}, {"runs": runs}).first().id == 2
+
+
+def test_decode_messages_with_a_custom_decoder(spark):
+    from feedframe.streaming.batches import decode_messages
+
+    msgs = spark.createDataFrame([(b"k1", b"\xe9t\xe9")], "key binary, value binary")
+    row = decode_messages(msgs, key=False, value=lambda c: F.decode(c, "ISO-8859-1")).first()
+    assert row.key == b"k1" and row.value == "\u00e9t\u00e9"
