@@ -15,8 +15,6 @@ from feedframe.session import read_table, work_dir
 
 UPDATED_COLUMNS = ["status", "credit_limit"]
 SECTOR_FLAGS = ["automotive_sports", "cleantech", "entertainment", "health", "manufacturing", "finance"]
-# Largest lookup the sector pairing accepts: a cross join must stay on a bounded table.
-MAX_PAIRED_ROWS = 10_000
 
 
 def merged_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,12 +81,9 @@ def shift_review_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sector_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every ordered pair of sector rows, self-pairs included, clashing names suffixed _1 and _2.
 
-    Pairing is quadratic, so the sector lookup's size is checked against ``MAX_PAIRED_ROWS`` first.
+    Pairing is quadratic, so the cross join checks the lookup's size first.
     """
     sectors = read_table(spark, tables_dir, "sectors").select("sector_name", "finance")
-    rows = sectors.count()
-    if rows > MAX_PAIRED_ROWS:
-        raise ValueError(f"sector lookup has {rows} rows; pairing is limited to {MAX_PAIRED_ROWS}")
     return cross_join(sectors, sectors).select("sector_name_1", "finance_1", "sector_name_2", "finance_2")
 
 

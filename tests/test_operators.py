@@ -184,6 +184,10 @@ def test_cross_join_suffixes_every_clash(spark):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
     pairs = T.cross_join(df, df)
     assert pairs.columns == ["id_1", "v_1", "id_2", "v_2"] and pairs.count() == 4
+    import pytest
+
+    with pytest.raises(ValueError):
+        T.cross_join(df, spark.range(5), max_rows=3)
 
 
 def test_stored_query_binds_values(spark):
