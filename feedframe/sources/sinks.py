@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedframe.functions.columns import group_key
 from feedframe.session import shuffle_partitions
@@ -34,7 +35,8 @@ def spread_for_folders(df: DataFrame, by: Sequence[str], rows_per_file: int = RO
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).cast("long").alias("__pieces")
     )
     keyed = df.withColumn("__fk", key).join(pieces, "__fk", "left")
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("__pieces"))
+    hashable = [F.col(f.name) for f in df.schema.fields if not isinstance(f.dataType, T.MapType)]
+    salt = F.pmod(F.xxhash64(*hashable), F.col("__pieces"))
     return keyed.repartition(n, *[F.col(c) for c in by], salt).drop("__fk", "__pieces")
 
 

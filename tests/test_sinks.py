@@ -47,3 +47,9 @@ def test_partitioned_text_appends_on_rerun(spark, scratch):
     write_partitioned_text(df, out, ["occ"])
     lines = spark.read.text(out).collect()
     assert sorted(r.value for r in lines) == ["m1", "m1", "m2", "m2"]
+
+
+def test_partitioned_write_with_a_map_column(spark, scratch):
+    df = spark.createDataFrame([(1, "a", {"k": "v"}), (2, "b", None)], "id long, p string, m map<string,string>")
+    root = write_partitioned(df, os.path.join(scratch, "maps"), ["p"], fmt="parquet")
+    assert sorted(r.id for r in spark.read.parquet(root).collect()) == [1, 2]
