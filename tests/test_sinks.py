@@ -53,3 +53,24 @@ def test_partitioned_write_with_a_map_column(spark, scratch):
     df = spark.createDataFrame([(1, "a", {"k": "v"}), (2, "b", None)], "id long, p string, m map<string,string>")
     root = write_partitioned(df, os.path.join(scratch, "maps"), ["p"], fmt="parquet")
     assert sorted(r.id for r in spark.read.parquet(root).collect()) == [1, 2]
+
+
+def test_loads_straight_from_landed_files(spark, scratch):
+    from feedframe.operators.layout import Layout
+    from feedframe.operators.routing import Condition, ControlTable, PositionField
+    from feedframe.sources.feeds import load_control_files, load_delimited_feed_files, load_fixed_feed_files
+
+    # Made-up landed feed files for the test.
+    fixed, pipe, ctl = (os.path.join(scratch, d) for d in ("fixed", "pipe", "ctl"))
+    for folder, text in ((fixed, "Htitle\r\nD0042\r\nT01\r\n"), (pipe, "H|t|d|\nD| 42 |x\nT|01|2|\n"), (ctl, "9c\n5ab\n\n5cd\n")):
+        os.makedirs(folder)
+        with open(os.path.join(folder, "f.txt"), "w", newline="") as fh:
+            fh.write(text)
+    lay = {"H": Layout.widths([("t", 5)]), "D": Layout.widths([("n", 4, "int")]), "T": Layout.widths([("c", 2)])}
+    assert load_fixed_feed_files(spark, fixed, lay).detail.first().n == 42
+    tokens = {k: Layout.tokens([("tag", "|"), ("a", "|"), ("b", "|")]) for k in "HDT"}
+    assert load_delimited_feed_files(spark, pipe, tokens).detail.first().a == "42"
+    tables = [ControlTable("DATA", Condition(1, 1, ("5",)), (PositionField("V", 2, 3),))]
+    load = load_control_files(spark, ctl, tables)
+    assert sorted((r.row_num, r.line_no, r.V) for r in load.tables["DATA"].collect()) == [(1, 2, "ab"), (2, 4, "cd")]
+    assert load.unmatched.count() == 2
