@@ -246,3 +246,15 @@ def test_read_lines_in_a_single_byte_encoding(spark, scratch):
         fh.write("5 José 00120\n".encode("latin-1"))
     row = read_lines(spark, folder, encoding="ISO-8859-1").first()
     assert row.value == "5 José 00120" and row.value[7:12] == "00120"
+
+
+def test_read_lines_spread_keeps_line_numbers(spark, scratch):
+    # Made-up landed file for the test.
+    folder = os.path.join(scratch, "spread")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "f.txt"), "w") as fh:
+        fh.write("".join(f"row {i}\n" for i in range(1, 51)))
+    plain = sorted((r.line_no, r.value) for r in read_lines(spark, folder).collect())
+    spread = read_lines(spark, folder, partitions=5)
+    assert spread.rdd.getNumPartitions() == 5
+    assert sorted((r.line_no, r.value) for r in spread.collect()) == plain == [(i, f"row {i}") for i in range(1, 51)]
