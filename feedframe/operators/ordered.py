@@ -294,7 +294,8 @@ def neighbour_values(
 
     ``k = -2`` is a lag of two rows, ``k = 2`` a lead of two; a missing neighbour gives NULL. ``position`` must be
     a unique 1-based position within the group (from :func:`running_aggregate`). Each neighbour is an equi-join
-    on (group, position), keys that spread evenly even for a hot group.
+    on (group, position), keys that spread evenly even for a hot group. Every join reads ``df`` again, so write an
+    expensive ``df`` out first and pass the written table.
     """
     base = df.withColumn("__nk", group_key(by))
     out = base

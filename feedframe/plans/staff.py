@@ -20,7 +20,7 @@ from feedframe.operators.ordered import (
     value_ranks,
 )
 from feedframe.operators.windows import group_max_first, group_summary, with_group_stats
-from feedframe.session import read_table
+from feedframe.session import read_table, work_dir
 
 # Staff gender codes and their words; anything else is unknown.
 GENDER_WORDS = {"M": "Male", "F": "Female"}
@@ -34,7 +34,12 @@ def salary_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Split points come from the plain scan, so sampling does not re-run the ranking shuffles.
     points = sample_split_points(staff, [F.col("department"), *order], default_buckets(staff))
     pos = running_aggregate(ranked, ["department"], order, count_as="row_num", totals=True, split_points=points)
-    near = neighbour_values(pos, ["department"], "row_num", "salary", {"lag_salary": -2, "lead_salary": 2})
+    # Both neighbour joins read the positioned rows: write them once so the ranking is not recomputed per join.
+    staged = work_dir(spark, "salary-windows")
+    pos.write.parquet(staged)
+    near = neighbour_values(
+        spark.read.parquet(staged), ["department"], "row_num", "salary", {"lag_salary": -2, "lead_salary": 2}
+    )
     return near.select(
         "staff_id", "department", "salary",
         F.col("row_num").cast("int").alias("row_num"),

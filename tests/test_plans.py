@@ -13,10 +13,22 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def staff_positions(spark, tables_dir):
+    """The ranking and positioning that the salary windows write out before their neighbour joins."""
+    from pyspark.sql import functions as F
+
+    from feedframe.operators.ordered import running_aggregate, value_ranks
+    from feedframe.session import read_table
+
+    people = read_table(spark, tables_dir, "staff")
+    ranked = value_ranks(people, ["department"], ["salary"])
+    return running_aggregate(ranked, ["department"], [F.col("salary"), F.col("staff_id")], count_as="row_num")
+
+
 ORDERED_JOBS = [
     ledger_steps.ledger_running_totals,
     ledger_steps.ledger_running_balance,
-    staff.salary_windows,
+    staff_positions,
     quotes.quote_global_rank,
     ledger_loads.ledger_control_records,
     print_feeds.statement_running_totals,
@@ -47,3 +59,8 @@ def test_partition_filters_reach_the_folders(spark, sf_dir):
 def test_record_types_come_from_one_filter_each(spark, sf_dir):
     plan = _plan(print_feeds.fixed_feed_headers(spark, sf_dir))
     assert plan.count("Scan parquet") == 1 and "Exchange" not in plan
+
+
+def test_salary_windows_join_a_written_table(spark, sf_dir):
+    plan = _plan(staff.salary_windows(spark, sf_dir))
+    assert "Window" not in plan and plan.count("Scan parquet") <= 3
