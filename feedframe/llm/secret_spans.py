@@ -9,6 +9,7 @@ Viterbi decoding then tags every whole text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -51,21 +52,28 @@ def shape(token: str) -> str:
     return f"{''.join(k for k, _ in groupby(kinds))[:6]}|{min(len(token), 64) // 8}|{min(changes, 12) // 3}"
 
 
-def features(token: str) -> tuple[list[str], list[str]]:
-    """What a token says about its own tag, and what it says about its neighbours' tags."""
+def features(token: str, words: frozenset[str]) -> tuple[list[str], list[str]]:
+    """What a token says about its own tag, and what it says about its neighbours' tags.
+
+    Of neighbouring words only those in ``words`` count by name, all others by their shape.
+    """
     core = token.strip(_EDGES)
-    own = [f"shape {shape(core)}", f"edges {token[:1] in _EDGES} {token[-1:] in _EDGES}", f"digits {sum(map(str.isdigit, core)) * 4 // max(len(core), 1)} {min(len(core), 40) // 5}"]
-    plain = core.lower() if core.isalpha() and len(core) <= 12 else shape(core)
-    return own, [f"word {plain}", f"last {token[-1:] if not token[-1:].isalnum() else ''}"]
+    own = [
+        f"shape {shape(core)}",
+        f"edges {token[:1] in _EDGES} {token[-1:] in _EDGES}",
+        f"digits {sum(map(str.isdigit, core)) * 4 // max(len(core), 1)} {min(len(core), 40) // 5}",
+    ]
+    name = core.lower()
+    return own, [f"word {name if name in words else shape(core)}", f"last {token[-1:] if not token[-1:].isalnum() else ''}"]
 
 
 def _row(feature: str) -> int:
     return xxhash.xxh32_intdigest(feature.encode("utf-8", "replace")) % ROWS
 
 
-def token_rows(token: str) -> tuple[list[int], list[int], list[int]]:
+def token_rows(token: str, words: frozenset[str]) -> tuple[list[int], list[int], list[int]]:
     """Weight rows that a token adds to its own scores, to those of the next token and to those of the one before."""
-    own, near = features(token)
+    own, near = features(token, words)
     return [_row(x) for x in own], [_row(f"after {x}") for x in near], [_row(f"before {x}") for x in near]
 
 
@@ -75,18 +83,18 @@ class SecretField:
     def __init__(self) -> None:
         self.weights = np.zeros((ROWS, LABELS))
         self.moves = np.zeros((LABELS, LABELS))
-        self.moves[0, 2] = -4.0  # inside follows a beginning
+        self.words: frozenset[str] = frozenset()  # words that stand beside secrets
 
     def chain(self, tokens: list[str], assigns: bool) -> list[list[int]]:
         """The weight rows behind each token's scores."""
-        rows = [token_rows(t) for t in tokens]
+        rows = [token_rows(t, self.words) for t in tokens]
         file = [_row(f"file assigns {assigns}")]
         return [
             own + file + (rows[i - 1][1] if i else []) + (rows[i + 1][2] if i + 1 < len(rows) else [])
             for i, (own, _, _) in enumerate(rows)
         ]
 
-    def fit(self, chains: list[tuple[list[list[int]], list[int]]], passes: int = 8, rate: float = 0.2) -> None:
+    def fit(self, chains: list[tuple[list[list[int]], list[int]]], passes: int = 6, rate: float = 0.3) -> None:
         """Raise the likelihood of the tags, chain by chain (Adagrad), with expectations by forward-backward."""
         seen, seen_moves, order = np.full_like(self.weights, 0.1), np.full_like(self.moves, 0.1), np.random.default_rng(5)
         for _ in range(passes):
@@ -124,37 +132,55 @@ class SecretField:
         return np.array(tags[::-1])
 
 
-class SecretTagger:
-    """Tags texts, keeping the scores of tokens already met, up to ``limit`` of them."""
+class TokenKinds(dict):
+    """The kind of each token met so far, up to ``limit`` tokens; tokens of one kind have equal scores."""
 
-    def __init__(self, field: SecretField, limit: int = 400_000):
+    def __init__(self, field: SecretField, limit: int):
+        super().__init__()
         self.field, self.limit = field, limit
-        self.numbers: dict[str, int] = {}
-        self.scores = np.zeros((1024, 3 * LABELS))
+        self.kinds: dict[tuple, int] = {}
+        self.scores = np.zeros((256, 3 * LABELS))
+
+    def __missing__(self, token: str) -> int:
+        core = token.strip(_EDGES)
+        if core.isalpha() and core[1:].islower() and core.lower() not in self.field.words:
+            kind = (min(len(core), 40), token[0] in _EDGES, token[-1] if token[-1] in _EDGES else "")
+        else:
+            kind = tuple(map(tuple, features(token, self.field.words)))
+        if kind not in self.kinds:
+            if len(self.kinds) == len(self.scores):
+                self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
+            rows = token_rows(token, self.field.words)
+            self.scores[len(self.kinds)] = np.concatenate([self.field.weights[r].sum(axis=0) for r in rows])
+            self.kinds[kind] = len(self.kinds)
+        if len(self) >= self.limit:
+            self.clear()
+        self[token] = number = self.kinds[kind]
+        return number
+
+
+class SecretTagger:
+    """Tags whole texts."""
+
+    def __init__(self, field: SecretField, limit: int = 500_000):
+        self.field, self.kinds = field, TokenKinds(field, limit)
         self.file = {a: field.weights[_row(f"file assigns {a}")] for a in (False, True)}
-        # A token whose lead for outside exceeds what two transitions can add is outside on the best path.
-        self.sure = 2 * float(field.moves.max() - field.moves.min())
+        # A token whose lead for outside exceeds what its two transitions can add to another tag is outside on the best path.
+        moves = field.moves
+        gain = moves[:, :, None] + moves[None] - moves[:, :1, None] - moves[None, :1]  # before, at and after the token
+        self.sure = float(gain.max())
 
     def spans(self, text: str) -> list[tuple[int, int]]:
         """Start and end of every secret that the best tags name, without the marks around it."""
         tokens = text.split()
         if not tokens:
             return []
-        new = [t for t in dict.fromkeys(tokens) if t not in self.numbers]
-        if len(self.numbers) + len(new) > self.limit:
-            self.numbers, new = {}, list(dict.fromkeys(tokens))
-        if new:
-            first = len(self.numbers)
-            self.numbers.update(zip(new, range(first, first + len(new)), strict=True))
-            if len(self.numbers) > len(self.scores):
-                self.scores = np.concatenate([self.scores, np.zeros((max(len(self.scores), len(new)), 3 * LABELS))])
-            weights = self.field.weights
-            self.scores[first : first + len(new)] = [np.concatenate([weights[r].sum(axis=0) for r in token_rows(t)]) for t in new]
-        parts = self.scores[np.fromiter(map(self.numbers.__getitem__, tokens), np.int64, len(tokens))]
+        numbers = np.fromiter(map(self.kinds.__getitem__, tokens), np.int64, len(tokens))
+        parts = self.kinds.scores[numbers]
         scores = parts[:, :LABELS] + self.file[has_assigns(text)]
         scores[1:] += parts[:-1, LABELS : 2 * LABELS]
         scores[:-1] += parts[1:, 2 * LABELS :]
-        open_ = np.flatnonzero(scores[:, 0] - scores[:, 1:].max(axis=1) <= self.sure)
+        open_ = np.flatnonzero(scores[:, 0] - np.maximum(scores[:, 1], scores[:, 2]) <= self.sure)
         if not len(open_):
             return []
         places, found = None, []
@@ -179,11 +205,22 @@ class SecretTagger:
 
 
 def has_assigns(text: str) -> bool:
-    """Whether a text looks like a file with settings."""
-    return " = " in text or '="' in text
+    """Whether a text may hold settings."""
+    return "=" in text
+
+
+def tagged_tokens(text: str) -> tuple[list[str], list[int]]:
+    """A text's tokens with the tags that the pattern matches give them; of an assignment the value is the secret."""
+    places = [m.span() for m in _TOKEN.finditer(text)]
+    tags = [0] * len(places)
+    for kind, start, end in pattern_spans(text):
+        hit = [i for i, (a, b) in enumerate(places) if a < end and b > (end - 1 if kind == "assign" else start)]
+        for i in hit:
+            tags[i] = max(tags[i], 1 if i == hit[0] else 2)
+    return [text[a:b] for a, b in places], tags
 
 
-def train_field(docs: DataFrame, most: int = 400, window: int = 12) -> SecretField:
+def train_field(docs: DataFrame, most: int = 200, window: int = 8) -> SecretField:
     """Fit the field to pattern matches in up to ``most`` documents with one and as many without, drawn by hash.
 
     Each match gives a chain of the ``window`` tokens on either side; documents without a match give such a chain from
@@ -194,20 +231,17 @@ def train_field(docs: DataFrame, most: int = 400, window: int = 12) -> SecretFie
     order = F.xxhash64("text")
     sample = texts.withColumn("likely", likely)
     drawn = [sample.where(F.col("likely") == y).distinct().orderBy(order, "text").limit(most).toPandas()["text"].tolist() for y in (True, False)]
-    field, chains = SecretField(), []
-    for text in [t for some in drawn for t in some]:
-        places = [m.span() for m in _TOKEN.finditer(text)]
-        tokens, tags = [text[a:b] for a, b in places], [0] * len(places)
-        for kind, start, end in pattern_spans(text):
-            inner = end if kind == "assign" else start  # of an assignment the value is the secret
-            hit = [i for i, (a, b) in enumerate(places) if a < end and b > inner - (kind == "assign")]
-            for i in hit:
-                tags[i] = max(tags[i], 1 if i == hit[0] else 2)
-        middles = [i for i, tag in enumerate(tags) if tag == 1] or [len(tokens) // 2]
-        for middle in middles[:8]:
+    tagged = [tagged_tokens(text) for some in drawn for text in some]
+    field, beside = SecretField(), Counter()
+    for tokens, tags in tagged:
+        beside.update(tokens[j].strip(_EDGES).lower() for i, tag in enumerate(tags) if tag for j in (i - 2, i - 1, i + 1) if 0 <= j < len(tags))
+    field.words = frozenset(word for word, n in beside.items() if n > 2 and word.isalpha())
+    chains = []
+    for tokens, tags in tagged:
+        for middle in [i for i, tag in enumerate(tags) if tag == 1] or [len(tokens) // 2]:
             near = slice(max(0, middle - window), middle + window + 1)
             if tokens[near]:
-                chains.append((field.chain(tokens[near], has_assigns(text)), tags[near]))
+                chains.append((field.chain(tokens[near], "=" in "".join(tokens)), tags[near]))
     if chains:
         field.fit(chains)
     return field
