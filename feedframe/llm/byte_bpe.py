@@ -69,18 +69,17 @@ class ByteBpe:
 
         by_rank = sorted(ranks.items(), key=lambda x: x[1])
         self.table = {rank: piece for piece, rank in by_rank}
-        real = np.array([0, *(rank for _, rank in by_rank)], "<u4")
+        real = [0, *(rank for _, rank in by_rank)]
         model = sentencepiece.SentencePieceProcessor(model_proto=bpe_model(ranks))
         find = regex.compile(pattern).findall
 
         def encode(chunk: str) -> bytes:
             tokens = find(chunk)
-            whole = [ranks.get(t.encode()) for t in tokens]  # a word that is itself a piece needs no merging
-            if None not in whole:
-                return np.array(whole, "<u4").tobytes()
-            found = model.encode([in_byte_letters(t) for t in tokens], num_threads=1)
-            ids = [[w] if w is not None else real[f].tolist() for w, f in zip(whole, found, strict=True)]
-            return np.array([i for some in ids for i in some], "<u4").tobytes()
+            found: list[int] = []
+            for token in tokens:
+                whole = ranks.get(token.encode())  # a word that is itself a piece needs no merging
+                found += [whole] if whole is not None else [real[i] for i in model.encode(in_byte_letters(token))]
+            return np.array(found, "<u4").tobytes()
 
         self.encode = ChunkEncoder(encode, keep_spaces=True).encode
 
