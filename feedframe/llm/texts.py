@@ -50,7 +50,7 @@ class ChunkEncoder:
     ``keep_spaces`` says whether the space belongs to the chunk after it (byte-level tokenizers) or is dropped.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], keep_spaces: bool, limit: int = 700_000):
+    def __init__(self, encode: Callable[[str], bytes], keep_spaces: bool, limit: int = 1_400_000):
         self.keep_spaces = keep_spaces
         self.whole = KnownChunks(encode, limit // 7)
 

@@ -51,9 +51,13 @@ def id_encoder(path: str, keep_spaces: bool) -> ChunkEncoder:
     def whole(text: str) -> bytes:
         return b"".join([one[i] for i in tokenizer.encode(text, add_special_tokens=False).ids])
 
-    marks = KnownChunks(whole, 10_000)
+    marks, line_end = KnownChunks(whole, 10_000), whole("\n") if keep_spaces else b""
 
     def encode(chunk: str) -> bytes:
+        if "\n" in chunk:  # between two words a line end is a token of its own
+            head, _, tail = chunk.partition("\n")
+            if head and tail and not head[-1].isspace() and not tail[0].isspace():
+                return encode(head) + line_end + encode(tail)
         core = chunk.rstrip(_MARKS)
         word = core[1:] if keep_spaces and core[:1] == " " else core
         if word.isascii() and word.isalpha():  # of plain letters only the case can change
