@@ -50,7 +50,7 @@ class ChunkEncoder:
     ``keep_spaces`` says whether the space belongs to the chunk after it (byte-level tokenizers) or is dropped.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], keep_spaces: bool, limit: int = 1_400_000):
+    def __init__(self, encode: Callable[[str], bytes], keep_spaces: bool, limit: int = 1_100_000):
         self.keep_spaces = keep_spaces
         self.whole = KnownChunks(encode, limit // 7)
 
@@ -61,9 +61,10 @@ class ChunkEncoder:
         self.chunks = KnownChunks(after_space if keep_spaces else encode, limit)
 
     def encode(self, text: str) -> bytes:
-        first, *rest = text.split(" ")
+        rest = text.split(" ")
         if not self.keep_spaces:
-            return self.chunks[first] + b"".join(map(self.chunks.__getitem__, rest))
+            return b"".join(map(self.chunks.__getitem__, rest))
+        first = rest.pop(0)
         if not (first and first[-1].isspace()):
             try:
                 return self.whole[first] + b"".join(map(self.chunks.__getitem__, rest))

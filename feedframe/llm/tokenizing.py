@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from codecs import charmap_decode
 from functools import lru_cache
 
 from feedframe.llm.texts import ChunkEncoder, KnownChunks
@@ -23,12 +24,12 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(rest)}
 
 
-_LETTERS = {b: x for b, x in byte_letters().items() if x != chr(b)}
+_LETTERS = "".join(x for _, x in sorted(byte_letters().items()))
 
 
 def in_byte_letters(text: str) -> str:
     """The text's UTF-8 bytes as byte letters."""
-    return text if text.isascii() and text.isalpha() else text.encode().decode("latin-1").translate(_LETTERS)
+    return text if text.isascii() and text.isalpha() else charmap_decode(text.encode(), "strict", _LETTERS)[0]
 
 
 @lru_cache(maxsize=2)
