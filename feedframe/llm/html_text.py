@@ -118,6 +118,8 @@ def main_text(page: str, weights: dict[str, float]) -> str:
     blocks = text_blocks(page)
     best, span, total, first = 0.0, (0, 0), 0.0, 0
     for i, (text, tags, own, names) in enumerate(blocks):
+        if is_beside(names) and ("article" in names or "main" in names):
+            continue  # an insert does not end the article around it
         odds = -3.0 if is_beside(names) else 1.0 + sum(weights.get(n, 0.0) for n in {own, *names})
         total += (text.count(" ") + 1) * min(3.0, max(-3.0, odds)) - TAG_COST * tags
         if total > best:
@@ -128,9 +130,9 @@ def main_text(page: str, weights: dict[str, float]) -> str:
 
 
 def train_weights(pages: DataFrame, most: int = 2000) -> dict[str, float]:
-    """Weights from up to ``most`` pages that mark their article, drawn by the hash of their source."""
-    marked = pages.select(text_or_empty("html").alias("html")).where(F.col("html").rlike("(?i)<(article|main)[ >]"))
-    return learn_weights([r["html"] for r in marked.orderBy(F.xxhash64("html"), "html").limit(most).toLocalIterator()])
+    """Weights from up to ``most`` pages that mark their article, drawn by the hash of their id."""
+    marked = pages.select("page_id", text_or_empty("html").alias("html")).where(F.col("html").rlike("(?i)<(article|main)[ >]"))
+    return learn_weights([r["html"] for r in marked.orderBy(F.xxhash64("page_id"), "html").limit(most).toLocalIterator()])
 
 
 def extracted_text(weights: dict[str, float], page: str = "html") -> Column:

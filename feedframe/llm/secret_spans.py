@@ -221,16 +221,16 @@ def tagged_tokens(text: str) -> tuple[list[str], list[int]]:
 
 
 def train_field(docs: DataFrame, most: int = 200, window: int = 8) -> SecretField:
-    """Fit the field to pattern matches in up to ``most`` documents with one and as many without, drawn by hash.
+    """Fit the field to pattern matches in up to ``most`` documents with one and as many without, drawn by
+    the hash of their id.
 
     Each match gives a chain of the ``window`` tokens on either side; documents without a match give such a chain from
     their middle. Without any match all tokens count as outside.
     """
-    texts = docs.select(text_or_empty("text").alias("text")).where(F.length("text") <= 50_000)
+    texts = docs.select("doc_id", text_or_empty("text").alias("text")).where(F.length("text") <= 50_000)
     likely = F.col("text").rlike(f"{_HEX.pattern}|{_ACCESS.pattern}")
-    order = F.xxhash64("text")
     sample = texts.withColumn("likely", likely)
-    drawn = [sample.where(F.col("likely") == y).distinct().orderBy(order, "text").limit(most).toPandas()["text"].tolist() for y in (True, False)]
+    drawn = [sample.where(F.col("likely") == y).orderBy(F.xxhash64("doc_id"), "text").limit(most).toPandas()["text"].tolist() for y in (True, False)]
     tagged = [tagged_tokens(text) for some in drawn for text in some]
     field, beside = SecretField(), Counter()
     for tokens, tags in tagged:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from sys import intern
 
 import numpy as np
 import pandas as pd
@@ -66,13 +67,14 @@ class TextCnn:
         """Let the first embedding dimension say how much more often words and their first letters occur in label 1."""
         total = np.bincount(labels, minlength=2)
         for cut, tables in ((None, (0, 1)), (4, (2,))):
-            counts = Counter((t, y) for some, y in zip(tokens, labels, strict=True) for t in {t[:cut] for t in some})
-            for (token, label), ones in counts.items():
-                if label == 1 and ones > 2:
-                    excess = np.log((ones + 0.5) / ((counts[token, 0] + 0.5) * total[1] / total[0] + 0.5))
-                    row = word_rows(token)
-                    for k in tables:
-                        self.embeddings[k, row[k], 0] = max(0.0, excess) / 3
+            toxic = Counter(t for some, y in zip(tokens, labels, strict=True) if y for t in {t[:cut] for t in some})
+            toxic = Counter({t: n for t, n in toxic.items() if n > 2})
+            clean = Counter(t for some, y in zip(tokens, labels, strict=True) if not y for t in {t[:cut] for t in some} if t in toxic)
+            for token, ones in toxic.items():
+                excess = np.log((ones + 0.5) / ((clean[token] + 0.5) * total[1] / total[0] + 0.5))
+                row = word_rows(token)
+                for k in tables:
+                    self.embeddings[k, row[k], 0] = max(0.0, excess) / 3
         self.filters[0, 0, 0] = self.weights[0, 0] = 2.0
         self.offset = -2.0
 
@@ -83,7 +85,7 @@ class TextCnn:
         learn what toxic texts share instead of remembering each text by a word of its own. The rarer class counts
         for more, up to twice.
         """
-        tokens = [[t.strip(_MARKS) for t in x.lower().split()] for x in texts]
+        tokens = [[intern(t.strip(_MARKS)) for t in x.lower().split()] for x in texts]
         texts_with = Counter(t for some in tokens for t in set(some))
         self._start_from_counts(tokens, labels)
         known = {t: word_rows(t) for t, n in texts_with.items() if n > 1}
@@ -148,7 +150,7 @@ class TextScorer:
         return self.model.score(self.vectors[np.fromiter(map(self.numbers.__getitem__, tokens), np.int64, len(tokens))])
 
 
-def train_classifier(docs: DataFrame, labels: DataFrame, most: int = 8000, most_chars: int = 20_000) -> TextCnn:
+def train_classifier(docs: DataFrame, labels: DataFrame, most: int = 6000, most_chars: int = 10_000) -> TextCnn:
     """Fit a classifier on labelled documents.
 
     ``labels`` has doc_id and toxic (0 or 1; null: no label). Up to ``most`` / 2 documents of each class are drawn by
