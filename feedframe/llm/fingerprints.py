@@ -101,8 +101,9 @@ def edited_fingerprints(spark: SparkSession, docs: DataFrame) -> DataFrame:
     comes the first. Takes doc_id and text; a null text is empty. Returns doc_id, n_chars, edited (the text),
     fingerprint and edited_fingerprint (bytes), near_edited and near_next.
     """
-    buckets = shuffle_partitions(spark)
-    dealt = with_next(docs.select("doc_id", text_or_empty("text").alias("text")), buckets)
+    parts = shuffle_partitions(spark)
+    # Several buckets for each task even out how the buckets fall.
+    dealt = with_next(docs.select("doc_id", text_or_empty("text").alias("text")), 8 * parts)
     names = ["doc_id", "n_chars", "edited", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
     kinds = [pa.int64(), pa.int64(), pa.string(), pa.binary(), pa.binary(), pa.float64(), pa.float64()]
 
@@ -128,7 +129,7 @@ def edited_fingerprints(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     order = [F.col("bucket"), F.col("after"), F.desc("doc_id"), F.col("text")]
     schema = "doc_id long, n_chars long, edited string, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double"
-    return dealt.repartition(buckets, "bucket").sortWithinPartitions(*order).mapInArrow(compare, schema)
+    return dealt.repartition(parts, "bucket").sortWithinPartitions(*order).mapInArrow(compare, schema)
 
 
 def corpus_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:

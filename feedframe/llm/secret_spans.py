@@ -47,7 +47,7 @@ def shape(token: str) -> str:
     """The kinds of a token's characters in order, repeats joined, and how long and how mixed it is."""
     if token.isalpha() and token[1:].islower():
         return f"word{min(len(token), 24) // 8}"
-    kinds = ["d" if c.isdigit() else "U" if c.isupper() else "l" if c.isalpha() else c for c in token[:64]]
+    kinds = ["d" if c.isdigit() else "l" if c.isalpha() else c for c in token[:64]]
     changes = sum(a != b for a, b in zip(kinds, kinds[1:], strict=False))
     return f"{''.join(k for k, _ in groupby(kinds))[:6]}|{min(len(token), 64) // 8}|{min(changes, 12) // 3}"
 

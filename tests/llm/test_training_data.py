@@ -152,8 +152,9 @@ def test_field_finds_a_secret_without_a_pattern(spark):
     # Credentials made up for this test.
     rows = [(i, f"{words(30)} token = \"{R.getrandbits(160):040x}\" {words(30)}" if i % 2 else words(60)) for i in range(120)]
     field = secret_spans.train_field(spark.createDataFrame(rows, "doc_id long, text string"))
-    text = f"{words(20, 'abcd')} key = {R.getrandbits(120):030X} {words(20, 'abcd')}"
-    assert any(re.fullmatch("[0-9A-F]{30}", text[a:b]) for a, b in secret_spans.SecretTagger(field).spans(text))
+    text = f'{words(20)} auth = "{R.getrandbits(160):040X}" {words(20)}'  # upper case: no pattern matches it
+    assert not secret_spans.pattern_spans(text)
+    assert any(re.fullmatch("[0-9A-F]{40}", text[a:b]) for a, b in secret_spans.SecretTagger(field).spans(text))
     docs = spark.createDataFrame([(1, rows[1][1]), (2, None), (3, "plain words")], "doc_id long, text string")
     masked = {r.doc_id: r.text for r in secret_spans.without_secrets(docs, field).collect()}
     assert "[secret]" in masked[1] and masked[2] is None and masked[3] == "plain words"
