@@ -33,3 +33,12 @@ def group_key(cols: Iterable[str]) -> Column:
 def text_of(col: Column | str) -> Column:
     """A value as text: integers as plain digits, decimals without exponent, dates as yyyy-MM-dd."""
     return as_col(col).cast("string")
+
+
+def is_json_object(text: Column | str) -> Column:
+    """Whether the text is one valid JSON object: no single quotes, nothing cut off, no text after it. NULL: false."""
+    c = as_col(text)
+    options = {"columnNameOfCorruptRecord": "_bad", "allowSingleQuotes": "false"}
+    strict = F.from_json(c, "_unused_ string, _bad string", options)
+    one_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))), F.lit(0)) == 1
+    return one_value & strict.isNotNull() & strict["_bad"].isNull()

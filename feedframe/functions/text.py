@@ -48,12 +48,10 @@ def slice_chars(col: Column | str, start: int, length: int) -> Column:
     return F.substring(as_col(col), start, length)
 
 
-def digits_to_int(col: Column | str, max_digits: int = 9) -> Column:
-    """An unsigned integer when the text is 1 to ``max_digits`` ASCII digits, else NULL (never raises)."""
+def digits_to_int(col: Column | str) -> Column:
+    """An unsigned integer when the text is ASCII digits only, however many zeros lead, else NULL (never raises)."""
     c = as_col(col)
-    return F.when(c.rlike(f"^[0-9]{{1,{max_digits}}}\\z"), c.try_cast("long")).cast(
-        "int" if max_digits <= 9 else "long"
-    )
+    return F.when(c.rlike("^[0-9]+\\z"), c.try_cast("int"))
 
 
 def digits_to_long(col: Column | str, max_digits: int = 18) -> Column:

@@ -31,12 +31,11 @@ from pyspark.sql import types as T
 from feedframe.functions.columns import as_col, group_key
 from feedframe.session import shuffle_partitions
 
-MAX_BUCKETS = 65536
 
 
 def default_buckets(df: DataFrame) -> int:
-    """Buckets follow the session's shuffle width, capped so the split-point expression stays small."""
-    return max(1, min(MAX_BUCKETS, shuffle_partitions(df.sparkSession)))
+    """Buckets follow the session's shuffle width."""
+    return max(1, shuffle_partitions(df.sparkSession))
 
 
 def estimated_rows(df: DataFrame) -> float | None:
@@ -263,8 +262,8 @@ def value_ranks(
     )
     stats = run.select(
         group_key(list(by) + list(order)).alias("__vk"),
-        (F.col("__le") - F.col("__cnt") + 1).cast("int").alias("rank"),
-        F.col("__dense").cast("int").alias("dense_rank"),
+        (F.col("__le") - F.col("__cnt") + 1).alias("rank"),
+        F.col("__dense").alias("dense_rank"),
         (F.col("__le") / F.col("__le_total")).alias("cume_dist"),
         F.when(F.col("__le_total") <= 1, F.lit(0.0))
         .otherwise((F.col("__le") - F.col("__cnt")) / (F.col("__le_total") - 1))

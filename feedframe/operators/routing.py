@@ -72,8 +72,10 @@ def extract_position(line: Column, f: PositionField) -> Column:
 def accepts(line: Column, cond: Condition | None) -> Column:
     """The control-file load test for one table (a missing condition accepts every non-empty line)."""
     non_empty = F.length(line) > 0
-    if cond is None or (cond.values and cond.values[0] == "-1"):
+    if cond is None:
         return non_empty
+    if cond.values and cond.values[0] == "-1":
+        return F.lit(True) if cond.negate else non_empty
     piece = clean_field(F.substring(line, cond.start, cond.end - cond.start + 1))
     hit = piece.isin(*cond.values)
     if cond.negate:

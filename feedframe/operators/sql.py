@@ -45,7 +45,7 @@ def run_stored_query(spark: SparkSession, text: str, params: Mapping, tables: Ma
 
     Each table name in the text refers to the DataFrame given under that name; no session view is registered.
     """
-    bound = bind_placeholders(text)
-    for name in tables:
-        bound = re.sub(rf"\b{name}\b", "{" + name + "}", bound)
-    return spark.sql(bound, args=dict(params), **dict(tables))
+    bound = bind_placeholders(text).strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+    named = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+    query = f"WITH {named} SELECT * FROM (\n{bound}\n)" if tables else bound
+    return spark.sql(query, args=dict(params), **dict(tables))

@@ -19,22 +19,11 @@ def lookup_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str)
     return left.join(right, left[left_on] == right[right_on], "inner").drop(right[right_on])
 
 
-# Largest side a cross join accepts: pairing is quadratic, so it is for bounded lookups only.
-MAX_CROSS_ROWS = 10_000
-
-
-def cross_join(
-    left: DataFrame, right: DataFrame, suffixes: tuple[str, str] = ("_1", "_2"), max_rows: int = MAX_CROSS_ROWS
-) -> DataFrame:
+def cross_join(left: DataFrame, right: DataFrame, suffixes: tuple[str, str] = ("_1", "_2")) -> DataFrame:
     """All ordered pairs (self-pairs included when both sides are one table); every clashing name is suffixed.
 
-    The output has ``rows(left) * rows(right)`` rows, so each side's size is counted first and a side larger than
-    ``max_rows`` raises instead of running.
+    The output has ``rows(left) * rows(right)`` rows, so at least one side should be a small lookup.
     """
-    for side in (left, right):
-        rows = side.count()
-        if rows > max_rows:
-            raise ValueError(f"cross join side has {rows} rows; pairing is limited to {max_rows} per side")
     clash = set(left.columns) & set(right.columns)
     l = left.select(*[F.col(c).alias(c + suffixes[0] if c in clash else c) for c in left.columns])
     r = right.select(*[F.col(c).alias(c + suffixes[1] if c in clash else c) for c in right.columns])

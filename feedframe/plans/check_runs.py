@@ -67,7 +67,7 @@ def read_partitioned_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land runs partitioned by three keys, then read back occ_id 2 / ccy_id 3 with folder pruning and typed keys."""
     path = land_runs(read_table(spark, tables_dir, "check_runs"), work_dir(spark, "runs-avro"))
     return read_partitioned(
-        spark, path, AVRO, where="occ_id = 2 AND ccy_id = 3", schema=RUN_SCHEMA, leading_keys={"occ_id": 2, "ccy_id": 3}
+        spark, path, AVRO, where="occ_id = 2 AND ccy_id = 3", schema=RUN_SCHEMA
     )
 
 
@@ -91,7 +91,7 @@ def check_status_report(spark: SparkSession, tables_dir: str, occ_id: int = 1) -
     root = work_dir(spark, "check-status")
     landed_path = land_runs(read_table(spark, tables_dir, "check_runs"), f"{root}/landing")
     landed = read_partitioned(
-        spark, landed_path, AVRO, where=f"occ_id = {int(occ_id)}", schema=RUN_SCHEMA, leading_keys={"occ_id": int(occ_id)}
+        spark, landed_path, AVRO, where=f"occ_id = {int(occ_id)}", schema=RUN_SCHEMA
     )
     reports = status_reports(landed)
     write_partitioned_text(reports, f"{root}/outbound", PARTITION_KEYS, col="message", mode="append")

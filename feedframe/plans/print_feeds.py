@@ -157,7 +157,7 @@ def statement_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
         "line_no",
         "prnt_site",
         strict_date(F.substring("dspch_dttime", 1, 8), "yyyyMMdd").alias("dispatch_date"),
-        digits_to_int(F.col("actual_statement_count"), 5).alias("statements"),
+        digits_to_int(F.col("actual_statement_count")).alias("statements"),
     ).dropDuplicates(["file_name", "line_no"])
     per_day = per_line.groupBy("prnt_site", "dispatch_date").agg(
         F.count(F.lit(1)).alias("n_details"),
@@ -249,8 +249,8 @@ PIPE_TRAILER_CHECK_SQL = """
 WITH d AS (SELECT DISTINCT ON (file_name, line_no) file_name, line_no, regexp_replace(value, '\\r$', '') AS v
            FROM pipe_feed_lines),
 t AS (SELECT file_name,
-             arg_max(CASE WHEN regexp_matches(trim(string_split(v, '|')[2]), '^[0-9]{1,9}$')
-                          THEN CAST(trim(string_split(v, '|')[2]) AS INTEGER) END, line_no) AS trailer_count
+             arg_max(CASE WHEN regexp_matches(trim(string_split(v, '|')[2]), '^[0-9]+$')
+                          THEN TRY_CAST(trim(string_split(v, '|')[2]) AS INTEGER) END, line_no) AS trailer_count
       FROM d WHERE substring(v, 1, 1) = 'T' GROUP BY file_name),
 c AS (SELECT file_name, count(*) FILTER (WHERE substring(v, 1, 1) = 'D') AS detail_lines FROM d GROUP BY file_name)
 SELECT c.file_name, CAST(c.detail_lines AS BIGINT) AS detail_lines, t.trailer_count,

@@ -26,7 +26,7 @@ GROUP BY item
 
 
 def ranked_quotes(quotes: DataFrame) -> DataFrame:
-    return global_rank(quotes, ["item", "sell_price"], "rank_no")
+    return global_rank(quotes, ["item", "sell_price"], "rank_no").withColumn("rank_no", F.col("rank_no").cast("int"))
 
 
 def quote_global_rank(spark: SparkSession, tables_dir: str) -> DataFrame:

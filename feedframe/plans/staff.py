@@ -43,8 +43,8 @@ def salary_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near.select(
         "staff_id", "department", "salary",
         F.col("row_num").cast("int").alias("row_num"),
-        F.col("rank").alias("rnk"),
-        F.col("dense_rank").alias("dense_rnk"),
+        F.col("rank").cast("int").alias("rnk"),
+        F.col("dense_rank").cast("int").alias("dense_rnk"),
         F.col("percent_rank").alias("pct_rank"),
         ntile_of(F.col("row_num"), F.col("row_num_total"), 2).alias("tile"),
         "cume_dist", "lag_salary", "lead_salary",

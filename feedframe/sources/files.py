@@ -88,7 +88,7 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str | None =
 def json_strings_to_table(df: DataFrame, col: str, schema: StructType | str, keep: Iterable[str] = ()) -> DataFrame:
     """Parse a column of JSON documents with a schema; unparseable documents give NULL in ``doc``.
 
-    Use :func:`feedframe.functions.json.schema_of_sample` to get a schema from one sample document.
+    Use :func:`feedframe.functions.columns.schema_of_sample` to get a schema from one sample document.
     """
     return df.select(*keep, F.from_json(F.col(col), schema, {"mode": "PERMISSIVE"}).alias("doc"))
 
@@ -107,19 +107,13 @@ def read_partitioned(
     where: str | None = None,
     base_path: str | None = None,
     schema: StructType | str | None = None,
-    leading_keys: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Read a ``key=value`` tree; the keys become columns and a ``where`` on them prunes folders.
 
     Without a schema Spark infers key types (``007`` reads as 7 only as an integer); give one to fix them.
-    Reading a subfolder exposes only the deeper keys unless ``base_path`` names the root. ``leading_keys`` fixes
-    the values of the outermost keys, in folder order, so only that subtree is even listed (the root stays the
-    base path, so the keys remain columns).
+    Reading a subfolder exposes only the deeper keys unless ``base_path`` names the root.
     """
     reader = spark.read.format(resolve_format(fmt))
-    if leading_keys:
-        base_path = base_path or path
-        path = path.rstrip("/") + "/" + "/".join(f"{k}={v}" for k, v in leading_keys.items())
     if base_path:
         reader = reader.option("basePath", base_path)
     if schema is not None:

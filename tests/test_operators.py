@@ -80,12 +80,12 @@ def test_control_routing_first_match_wildcard_and_cleaning(spark):
         ControlTable("ANY", Condition(1, 1, ("-1",), negate=True), (PositionField("ALL", 1, 10),)),
     ]
     routed = {(r.file_name, r.line_no): r.table_name for r in route_records(lines, tables).collect()}
-    assert routed == {("a", 1): "CTL", ("a", 2): "DATA", ("a", 3): "ANY", ("a", 4): None, ("b", 1): "DATA", ("b", 2): "ANY"}
+    assert routed == {("a", 1): "CTL", ("a", 2): "DATA", ("a", 3): "ANY", ("a", 4): "ANY", ("b", 1): "DATA", ("b", 2): "ANY"}
     load = load_control_feed(lines, tables)
     data = sorted((r.row_num, r.file_name, r.REST) for r in load.tables["DATA"].collect())
     assert data == [(1, "a", "abc"), (2, "b", "zz")]
     assert load.tables["CTL"].first().REST == "ctl\x00"
-    assert load.unmatched.count() == 1
+    assert load.unmatched.count() == 0
 
 
 def test_read_lines_numbers_lines_across_files_and_keeps_cr(spark, scratch):
@@ -184,10 +184,7 @@ def test_cross_join_suffixes_every_clash(spark):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
     pairs = T.cross_join(df, df)
     assert pairs.columns == ["id_1", "v_1", "id_2", "v_2"] and pairs.count() == 4
-    import pytest
-
-    with pytest.raises(ValueError):
-        T.cross_join(df, spark.range(5), max_rows=3)
+    assert T.cross_join(spark.range(12_000), df).count() == 24_000
 
 
 def test_stored_query_binds_values(spark):

@@ -36,8 +36,7 @@ def test_partition_values_typed_by_schema_and_pruned(spark, scratch):
     root = write_partitioned(df, os.path.join(scratch, "p"), ["k"], fmt="parquet")
     typed = read_partitioned(spark, root, "parquet", where="k = 7", schema="id long, v string, k long")
     assert sorted(r.id for r in typed.collect()) == [1, 2]
-    subtree = read_partitioned(spark, root, "parquet", schema="id long, v string, k string", leading_keys={"k": "007"})
-    assert [(r.id, r.k) for r in subtree.collect()] == [(1, "007")]
+    assert read_partitioned(spark, root, "parquet", where="k = 9", schema="id long, v string, k long").count() == 0
 
 
 def test_partitioned_text_appends_on_rerun(spark, scratch):
