@@ -128,7 +128,9 @@ def repeated_spans(spark: SparkSession, texts: DataFrame, length: int, shard_byt
     found = spark.read.parquet(f"{folder}/contexts")
     kinds = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("a"), F.max("content").alias("b"))
     kinds = kinds.where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("mixed"))
-    found.join(kinds, "anchor").write.parquet(f"{folder}/repeated")
+    # Read back from a table, the join does not share the aggregate's partitions, so Spark can split a very common anchor.
+    kinds.write.parquet(f"{folder}/kinds")
+    found.join(spark.read.parquet(f"{folder}/kinds"), "anchor").write.parquet(f"{folder}/repeated")
     repeated = spark.read.parquet(f"{folder}/repeated")
 
     example = F.min(F.struct("doc", "first", "windows")).alias("example")
