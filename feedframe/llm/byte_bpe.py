@@ -14,11 +14,12 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedframe.llm.texts import ChunkEncoder, text_or_empty
+from feedframe.llm.texts import ChunkEncoder, slices, text_or_empty
 from feedframe.llm.tokenizing import byte_letters, in_byte_letters, tokenizer_file
 from feedframe.session import read_table
 
@@ -81,7 +82,7 @@ class ByteBpe:
                 found += [whole] if whole is not None else [real[i] for i in model.encode(in_byte_letters(token))]
             return np.array(found, "<u4").tobytes()
 
-        self.encode = ChunkEncoder(encode, keep_spaces=True).encode
+        self.encode = ChunkEncoder(encode, keep_spaces=True, limit=600_000).encode
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.table.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -117,10 +118,26 @@ def decode_ids(encoded: DataFrame, ranks_file: str) -> DataFrame:
     return encoded.withColumn("decoded", text("ids"))
 
 
+def coded_and_decoded(docs: DataFrame, ranks_file: str) -> DataFrame:
+    """doc_id, ids and decoded of every document, as by :func:`encode_texts` and :func:`decode_ids`, in one pass.
+
+    One Python worker does both for a task, so that the coder is held in memory once.
+    """
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = byte_bpe(ranks_file)
+        for batch in slices(batches):
+            ids = [coder.encode(x) for x in batch["text"].to_pylist()]
+            columns = [batch["doc_id"], pa.array(ids, pa.binary()), pa.array(map(coder.decode, ids), pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"])
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty("text").alias("text"))
+    return texts.mapInArrow(code, "doc_id long, ids binary, decoded binary")
+
+
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode and decode all documents: doc_id, n_tokens and the hashes of the ids and of the decoded bytes."""
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    coded = decode_ids(encode_texts(read_table(spark, tables_dir, "documents"), ranks), ranks)
+    coded = coded_and_decoded(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
     n_tokens = F.octet_length("ids").cast("long") / 4
     return coded.select(
         "doc_id",
