@@ -7,6 +7,8 @@ at the very end of a value use ``\\z``.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -70,12 +72,21 @@ def strict_int(col: Column | str) -> Column:
 
 
 def strict_timestamp(col: Column | str, fmt: str = "yyyyMMddHHmmss") -> Column:
-    """A ``timestamp_ntz`` when the text is a valid timestamp of exactly ``fmt``, else NULL."""
+    """A ``timestamp_ntz`` when the text is a valid timestamp of exactly ``fmt``, else NULL.
+
+    ``fmt`` holds yyyy, MM and dd, maybe HH, mm and ss, and marks between them. The digits are put in order and read
+    as they stand, so the session's time zone never shifts them.
+    """
     c = as_col(col)
-    digits = sum(1 for ch in fmt if ch.isalpha())
-    shape = f"^[0-9]{{{digits}}}\\z" if fmt.isalpha() else None
-    parsed = F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz")
-    return F.when(c.rlike(shape), parsed) if shape else parsed
+    parts = re.split("(yyyy|MM|dd|HH|mm|ss)", fmt)
+    if any(ch.isalpha() or ch == "'" for mark in parts[::2] for ch in mark) or not {"yyyy", "MM", "dd"} <= set(parts):
+        raise ValueError(f"unsupported timestamp format: {fmt}")
+    shape = "".join(f"[0-9]{{{len(p)}}}" if i % 2 else regex_literal(p) for i, p in enumerate(parts))
+    year, month, day, hour, minute, second = (
+        F.substring(c, fmt.index(p) + 1, len(p)) if p in parts else F.lit("00") for p in ("yyyy", "MM", "dd", "HH", "mm", "ss")
+    )
+    text = F.concat(F.concat_ws("-", year, month, day), F.lit(" "), F.concat_ws(":", hour, minute, second))
+    return F.when(c.rlike(f"^{shape}\\z"), text.try_cast("timestamp_ntz"))
 
 
 def strict_date(col: Column | str, fmt: str = "yyyyMMdd") -> Column:

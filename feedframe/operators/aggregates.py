@@ -18,6 +18,13 @@ def count_rows(df: DataFrame, predicate: Column | str | None = None, total: str
     return df.agg(*aggs)
 
 
+def rows_digest(df: DataFrame) -> tuple:
+    """The number of rows and a sum of their hashes: equal for tables with the same rows in any order."""
+    values = [F.col(f"`{c}`") for c in df.columns]
+    hashes = F.xxhash64(*values, *[v.isNull() for v in values]).cast("decimal(38,0)")
+    return tuple(df.agg(F.count(F.lit(1)), F.sum(hashes)).first())
+
+
 def count_gate(df: DataFrame, predicate: Column | str | None = None) -> DataFrame:
     """Always one row ``(rec_count, stat)``: ``FAIL`` when no row matches, else ``PASS``."""
     rows = df if predicate is None else df.filter(as_predicate(predicate))

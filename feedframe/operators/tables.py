@@ -7,6 +7,8 @@ materialized size is below the broadcast threshold, and splits skewed partitions
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,15 +38,24 @@ def full_outer_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
 
 
 def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """Update matched rows and insert new keys, in one full outer join.
+    """Update matched rows and insert new keys.
 
     For each updated column a NULL in the change never overwrites. A key with k changes gives k rows; a change
     without a target row gives one row with NULL in the other columns; NULL keys never match. Updated columns
     come last: keys, then the target's other columns, then ``cols``.
+
+    An inner and two anti joins stand for one full outer join, since Spark can split a very common key only in those.
+    Rows with a NULL key go around the joins.
     """
     t = target.select(*[F.col(c).alias(c if c in keys else f"__t_{c}") for c in target.columns])
     c = changes.select(*keys, *[F.col(x).alias(f"__c_{x}") for x in cols])
-    merged = t.join(c, list(keys), "full_outer")
+    known = reduce(and_, [F.col(k).isNotNull() for k in keys])
+
+    def unmatched(rows: DataFrame, other: DataFrame) -> DataFrame:
+        return rows.where(known).join(other.where(known).select(*keys), list(keys), "left_anti").union(rows.where(~known))
+
+    merged = t.where(known).join(c.where(known), list(keys))
+    merged = merged.unionByName(unmatched(t, c), True).unionByName(unmatched(c, t), True)
     others = [x for x in target.columns if x not in keys and x not in cols]
     return merged.select(
         *keys,

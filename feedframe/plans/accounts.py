@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedframe.operators.columns import drop_zero_columns, shift_months
+from feedframe.operators.ordered import running_aggregate
 from feedframe.operators.tables import cross_join, delete_where, insert_rows, lookup_join, new_keys_only, upsert
 from feedframe.session import read_table, work_dir
 
@@ -62,6 +63,35 @@ def account_upsert_then_delete(spark: SparkSession, tables_dir: str) -> DataFram
     return _write_and_read(spark, delete_where(merged, F.col("rate") == 10.1), "accounts-maintained")
 
 
+def account_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every account with the period in which it was valid; changes without an account are set aside.
+
+    A NULL in a change keeps the value before it. That value is found by number: running counts say how many values an
+    account had up to each version, and the version joins the last of them. No account is a group in one task.
+    """
+    root = work_dir(spark, "account-history")
+    changes = read_table(spark, tables_dir, "account_changes")
+    changes.where("acct_id IS NULL").write.parquet(f"{root}/set-aside")
+    first = read_table(spark, tables_dir, "accounts").selectExpr(
+        "acct_id", "CAST(NULL AS timestamp_ntz) AS valid_from", "CAST(NULL AS bigint) AS change_id", "status", "credit_limit", "1 AS is_first"
+    )
+    later = changes.where("acct_id IS NOT NULL").selectExpr("acct_id", "changed_at", "change_id", "status", "credit_limit", "0")
+    counts = {f"{c}_no": F.col(c).isNotNull().cast("int") for c in UPDATED_COLUMNS} | {"firsts": F.col("is_first")}
+    order = [F.col("valid_from"), F.col("change_id")]
+    running_aggregate(first.union(later), ["acct_id"], order, counts, count_as="row_num").withColumn(
+        "version", F.col("row_num") - F.col("firsts")
+    ).write.parquet(f"{root}/numbered")
+    numbered = spark.read.parquet(f"{root}/numbered")
+    history = numbered.drop(*UPDATED_COLUMNS)
+    for c in UPDATED_COLUMNS:
+        values = numbered.where(F.col(c).isNotNull()).select("acct_id", f"{c}_no", c)
+        history = history.join(values, ["acct_id", f"{c}_no"], "left")
+    following = numbered.select("acct_id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"), F.lit(False).alias("is_last"))
+    history = history.join(following, ["acct_id", "version"], "left").withColumn("is_current", F.coalesce("is_last", F.lit(True)))
+    history.select("acct_id", "version", *UPDATED_COLUMNS, "valid_from", "valid_to", "is_current").write.parquet(f"{root}/history")
+    return spark.read.parquet(f"{root}/history")
+
+
 def company_sector_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts joined to their sector's flags; flag columns that are 0 on every joined row are dropped."""
     accounts = read_table(spark, tables_dir, "accounts").select("acct_id", "company_name", "sector")
@@ -81,7 +111,7 @@ def shift_review_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sector_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every ordered pair of sector rows, self-pairs included, clashing names suffixed _1 and _2.
 
-    Pairing is quadratic, so the cross join checks the lookup's size first.
+    The result has the square of the lookup's rows.
     """
     sectors = read_table(spark, tables_dir, "sectors").select("sector_name", "finance")
     return cross_join(sectors, sectors).select("sector_name_1", "finance_1", "sector_name_2", "finance_2")
@@ -93,6 +123,15 @@ SELECT coalesce(a.acct_id, c.acct_id) AS acct_id, a.company_name, a.sector, a.ra
 FROM accounts a FULL OUTER JOIN account_changes c ON a.acct_id = c.acct_id
 """
 
+CHANGE_HISTORY_SQL = """
+WITH e AS (SELECT acct_id, NULL::TIMESTAMP AS valid_from, NULL::BIGINT AS id, status, credit_limit, 0 AS n FROM accounts
+           UNION ALL SELECT acct_id, changed_at, change_id, status, credit_limit, 1 FROM account_changes WHERE acct_id IS NOT NULL)
+SELECT acct_id, CAST(sum(n) OVER upto AS BIGINT) AS version, last_value(status IGNORE NULLS) OVER upto AS status,
+  last_value(credit_limit IGNORE NULLS) OVER upto AS credit_limit, valid_from, lead(valid_from) OVER line AS valid_to, lead(n) OVER line IS NULL AS is_current
+FROM e WINDOW line AS (PARTITION BY acct_id ORDER BY n, valid_from, id),
+  upto AS (PARTITION BY acct_id ORDER BY n, valid_from, id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
 DELETE_WHERE_SQL = "SELECT * FROM accounts WHERE rate != 10.1"
 
 INSERT_ROWS_SQL = """

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from feedframe.functions.text import clean_field, digits_to_long
+from feedframe.operators.aggregates import rows_digest
 from feedframe.operators.layout import Layout
 from feedframe.operators.feeds import slice_fixed
 from feedframe.operators.routing import (
@@ -23,6 +24,7 @@ from feedframe.operators.routing import (
     load_control_feed,
     record_lengths,
     route_records,
+    split_control_detail,
 )
 from feedframe.session import read_table, work_dir
 from feedframe.sources.files import read_csv_exact
@@ -61,6 +63,9 @@ LEDGER_CONTROL = (
     ),
 )
 
+CONTROL_FIELDS = ["FOLIO", "FILE_CREATED_DATE", "TOTAL_RECORDS", "TOTAL_DEBITS", "TOTAL_CREDITS", "PRKEY"]
+DATA_FIELDS = ["ID", "UNIT", "NAME", "SALARY"]
+
 # Data records cut by (start, length) with padding kept; the amount is typed separately.
 STAGED_POSITIONS = Layout.positions([("id", 1, 3), ("date", 4, 8), ("name", 12, 3), ("salary", 15, 5)])
 
@@ -132,8 +137,12 @@ def ledger_totals_reconciliation(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
-def _counts_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    return spark.createDataFrame(rows, schema)
+def _same_rows(name: str, back: DataFrame, table: DataFrame) -> int:
+    """The number of rows of an export, which must hold the same rows as its table."""
+    read, loaded = rows_digest(back.select(*table.columns)), rows_digest(table)
+    if read != loaded:
+        raise ValueError(f"the export of {name} does not read back as written: {read[0]} of {loaded[0]} rows")
+    return read[0]
 
 
 def export_ledger_tables_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,8 +153,8 @@ def export_ledger_tables_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = []
     for name, path in paths.items():
         back = read_csv_exact(spark, path, load.tables[name].schema)
-        counts.append((name, back.count()))
-    return _counts_frame(spark, counts, "table_name string, rows long")
+        counts.append((name, _same_rows(name, back, load.tables[name])))
+    return spark.createDataFrame(counts, "table_name string, rows long")
 
 
 def export_ledger_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,8 +169,21 @@ def export_ledger_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
             list(load.tables[name].schema.fields) + [StructField("feed", StringType()), StructField("workflow", StringType())]
         )
         back = read_csv_exact(spark, path, schema, base_path=base)
-        counts.append((name, "ledger_load", "daily", back.count()))
-    return _counts_frame(spark, counts, "table_name string, feed string, workflow string, rows long")
+        counts.append((name, "ledger_load", "daily", _same_rows(name, back, load.tables[name])))
+    return spark.createDataFrame(counts, "table_name string, feed string, workflow string, rows long")
+
+
+def ledger_data_with_control(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data records of the files that hold exactly one control record, each with that record's fields.
+
+    The checks of all other files are written apart.
+    """
+    root = work_dir(spark, "ledger-checked")
+    checks = control_record_counts(read_table(spark, tables_dir, "control_feed_lines"))
+    checks.where("NOT has_one_control").write.parquet(f"{root}/rejected")
+    control, detail = split_control_detail(ledger_load(spark, tables_dir, staging=f"{root}/numbered"), CONTROL_TABLE, DATA_TABLE)
+    accepted = control.join(checks.where("has_one_control"), "file_name", "left_semi").select("file_name", *CONTROL_FIELDS)
+    return detail.select("file_name", "line_no", *DATA_FIELDS).join(accepted, "file_name")
 
 
 def staged_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,6 +219,12 @@ FROM control_feed_lines
 WHERE substring(value, 1, 1) = '9'
 """
 
+LEDGER_DATA_WITH_CONTROL_SQL = f"""
+WITH one AS (SELECT file_name FROM control_feed_lines GROUP BY file_name HAVING count(*) FILTER (WHERE substring(value, 1, 1) = '9') = 1)
+SELECT d.file_name, d.line_no, {', '.join(f'd.{c}' for c in DATA_FIELDS)}, {', '.join(f'c.{c}' for c in CONTROL_FIELDS)}
+FROM ({LEDGER_DATA_SQL}) d JOIN ({LEDGER_CONTROL_RECORDS_SQL}) c USING (file_name) JOIN one USING (file_name)
+"""
+
 ROUTED_LINES_SQL = f"""
 SELECT file_name, line_no,
   CASE WHEN length(value) > 0 AND {_clean(1, 1)} = '9' THEN 'PRKEY_REC_CONTROL_T'

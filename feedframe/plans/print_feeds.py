@@ -10,21 +10,28 @@ with its SQL in DuckDB.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedframe.functions.text import digits_to_int, drop_trailing_cr, scrub_non_printable, skip_prefix, strict_date
+from feedframe.operators.columns import rename
 from feedframe.operators.feeds import (
     FeedTables,
+    apply_delimited_layout,
     apply_width_layout,
     load_delimited_feed,
     load_fixed_feed,
+    slice_by_layout,
     trailer_reconciliation,
     unmatched_lines,
 )
-from feedframe.operators.layout import Layout
+from feedframe.operators.layout import Layout, layouts_from_json
 from feedframe.operators.ordered import default_buckets, running_aggregate, sample_split_points
 from feedframe.session import read_table, work_dir
+from feedframe.sources.files import AVRO, read_avro
 from feedframe.sources.sinks import write_tables
 
 # Detail fields of the print-run feed, in order, with their widths in the fixed-width form.
@@ -69,6 +76,17 @@ TYPED_DETAIL_LAYOUT = Layout.widths(
     ]
 )
 
+# The detail fields by position: each starts where the one before it ends, after the record tag.
+DETAIL_POSITIONS = json.dumps(
+    {"schema": [{"Column": name, "From": 2 + sum(w for _, w in DETAIL_FIELDS[:i]), "To": width} for i, (name, width) in enumerate(DETAIL_FIELDS)]}
+)
+
+# Columns of the published statements, in the order of the detail fields.
+TARGET_FIELDS = [
+    "run_id", "adf_job_id", "rev_dttime", "prat__strem", "orgnl_stmt_ent", "prnt_job_id", "Ront_site", "actual_statement_count",
+    "perat_ind", "orant_prat_job_id", "dspch_dttime", "job_doc_id", "usid", "phys_pg_ent", "Logic_pg_cnt",
+]
+
 DETAIL_COLUMNS = ["file_name", "line_no"] + [name for name, _ in DETAIL_FIELDS]
 
 
@@ -91,20 +109,113 @@ def pipe_feed_tables(lines: DataFrame) -> FeedTables:
     return _drop_tags(load_delimited_feed(lines, PIPE_LAYOUTS))
 
 
-def _load_and_write(spark: SparkSession, tables: FeedTables, job: str) -> DataFrame:
-    out = work_dir(spark, job)
-    paths = write_tables(tables.as_dict(), out, fmt="parquet")
-    return spark.read.parquet(paths["detail"]).select(*DETAIL_COLUMNS)
+def _load_and_write(spark: SparkSession, lines: DataFrame, cut, tables_of, job: str) -> dict[str, DataFrame]:
+    """Write the header, detail, trailer and unmatched tables of a feed and read them back.
+
+    The landed lines are scanned once. They are written by record type, details already ``cut`` into their fields;
+    the small tables are then cut from the folders of their own types.
+    """
+    root = work_dir(spark, job)
+    line = drop_trailing_cr(F.col("value"))
+    first = F.substring(line, 1, 1)
+    tagged = lines.withColumns({"__line": line, "record_type": F.when(first.isin("H", "D", "T"), first).otherwise("other")})
+    fields = cut(tagged, keep=["file_name", "line_no", "value", "record_type"])
+    staged = fields.withColumn("value", F.when(F.col("record_type") != "D", F.col("value")))
+    staged.write.partitionBy("record_type").parquet(f"{root}/lines")
+    written = spark.read.schema(staged.schema).parquet(f"{root}/lines")
+
+    def lines_of(record_type: str) -> FeedTables:
+        return tables_of(written.where(F.col("record_type") == record_type).select("file_name", "line_no", "value"))
+
+    small = {"header": lines_of("H").header, "trailer": lines_of("T").trailer, "unmatched": lines_of("other").unmatched}
+    tables = {name: spark.read.parquet(path) for name, path in write_tables(small, root).items()}
+    return tables | {"detail": written.where(F.col("record_type") == "D").select(*DETAIL_COLUMNS)}
+
+
+def _load_pipe_feed(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    cut = partial(apply_delimited_layout, layout=PIPE_LAYOUTS["D"], col="__line")
+    return _load_and_write(spark, read_table(spark, tables_dir, "pipe_feed_lines"), cut, pipe_feed_tables, "pipe-feed")
 
 
 def load_fixed_width_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load landed fixed-width feed files; write header, detail, trailer and quarantine; return the details."""
-    return _load_and_write(spark, fixed_feed_tables(read_table(spark, tables_dir, "fixed_feed_lines")), "fixed-feed")
+    cut = partial(apply_width_layout, layout=FIXED_LAYOUTS["D"], col="__line")
+    return _load_and_write(spark, read_table(spark, tables_dir, "fixed_feed_lines"), cut, fixed_feed_tables, "fixed-feed")["detail"]
 
 
 def load_pipe_delimited_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load landed pipe-delimited feed files; write header, detail, trailer and quarantine; return the details."""
-    return _load_and_write(spark, pipe_feed_tables(read_table(spark, tables_dir, "pipe_feed_lines")), "pipe-feed")
+    return _load_pipe_feed(spark, tables_dir)["detail"]
+
+
+def pipe_feed_headers_trailers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The header and trailer records that the load of the pipe-delimited feed writes, in one table."""
+    tables = _load_pipe_feed(spark, tables_dir)
+    both = tables["header"].withColumn("record_type", F.lit("H")).unionByName(
+        tables["trailer"].withColumn("record_type", F.lit("T")), allowMissingColumns=True
+    )
+    return both.select("file_name", "line_no", "record_type", *(name for name, _ in HEADER_FIELDS + TRAILER_FIELDS))
+
+
+def fixed_feed_field_profile(spark: SparkSession, tables_dir: str, layout: str = DETAIL_POSITIONS) -> DataFrame:
+    """Per field of a JSON position layout: how often details leave it blank or cut it short, and its values.
+
+    Equal values of a field are counted together first, so that common values do not cross the shuffle row by row.
+    """
+    fields = layouts_from_json(layout)["schema"].fields
+    lines = read_table(spark, tables_dir, "fixed_feed_lines").withColumn("__line", drop_trailing_cr(F.col("value")))
+    cut = slice_by_layout(_tagged(lines, "D"), layout, col="__line", keep=[])
+    values = cut.unpivot([], [f.name for f in fields], "field", "value").groupBy("field", "value").agg(F.count(F.lit(1)).alias("n"))
+    positions = spark.createDataFrame([(f.name, f.start, f.length) for f in fields], "field string, start int, length int")
+    filled = F.when(F.trim("value") != "", F.col("value"))
+
+    def rows_where(test: Column) -> Column:
+        return F.coalesce(F.sum(F.when(test, F.col("n"))), F.lit(0))
+
+    return positions.join(values, "field", "left").groupBy("field", "start", "length").agg(
+        rows_where(F.lit(True)).alias("records"),
+        rows_where(F.trim("value") == "").alias("blank"),
+        rows_where(F.char_length("value") < F.col("length")).alias("cut_short"),
+        F.count(filled).alias("distinct_values"),
+        F.min(filled).alias("min_value"),
+        F.max(filled).alias("max_value"),
+    )
+
+
+def double_printed_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statements with two or more detail records in both feeds together; a line landed twice counts once."""
+    columns = ["file_name", "line_no", "usid", "rprnt_ind"]
+    fixed = fixed_feed_tables(read_table(spark, tables_dir, "fixed_feed_lines")).detail
+    piped = pipe_feed_tables(read_table(spark, tables_dir, "pipe_feed_lines")).detail
+    fixed, piped = (d.select(*columns).where("usid <> ''").dropDuplicates(["file_name", "line_no"]) for d in (fixed, piped))
+    by_file = fixed.union(piped).groupBy("usid", "file_name").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(F.col("rprnt_ind") == "Y").alias("reprints")
+    )
+    by_statement = by_file.groupBy("usid").agg(
+        F.sum("records").alias("records"), F.count(F.lit(1)).alias("files"), F.sum("reprints").alias("reprints")
+    )
+    return by_statement.where("records > 1")
+
+
+def publish_validated_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the details of all files whose trailer agrees with them, as Avro in the target schema.
+
+    Fields go to the target columns by position. The lines of rejected files are written apart.
+    """
+    root = work_dir(spark, "published")
+    published = []
+    for name, check, tables_of in (
+        ("fixed_feed_lines", fixed_feed_trailer_check, fixed_feed_tables),
+        ("pipe_feed_lines", pipe_feed_trailer_check, pipe_feed_tables),
+    ):
+        lines = read_table(spark, tables_dir, name)
+        check(spark, tables_dir).select("file_name", "matches").write.parquet(f"{root}/checks/{name}")
+        good = spark.read.parquet(f"{root}/checks/{name}").where("matches").select("file_name")
+        lines.join(good, "file_name", "left_anti").write.parquet(f"{root}/rejected/{name}")
+        details = tables_of(lines.join(good, "file_name", "left_semi")).detail.dropDuplicates(["file_name", "line_no"])
+        published.append(rename(details.select(*(field for field, _ in DETAIL_FIELDS)), TARGET_FIELDS))
+    path = write_tables({"statements": published[0].union(published[1])}, root, fmt=AVRO)["statements"]
+    return read_avro(spark, path)
 
 
 def quarantined_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -306,3 +417,36 @@ WITH l AS (SELECT file_name, line_no, regexp_replace(value, '\\r$', '') AS v FRO
 SELECT file_name, line_no, trim(substring(v, 2, 2)) AS total_logical_records, trim(substring(v, 4, 1)) AS rec_cnt_head_trail
 FROM l WHERE substring(v, 1, 1) = 'T'
 """
+
+PIPE_HEADERS_TRAILERS_SQL = """
+WITH l AS (SELECT file_name, line_no, string_split(regexp_replace(value, '\\r$', ''), '|') AS t, substring(value, 1, 1) AS record_type
+           FROM pipe_feed_lines WHERE substring(value, 1, 1) IN ('H', 'T'))
+SELECT file_name, line_no, record_type, CASE WHEN record_type = 'H' THEN trim(t[2]) END AS file_title,
+  CASE WHEN record_type = 'H' THEN trim(t[3]) END AS file_date, CASE WHEN record_type = 'T' THEN trim(t[2]) END AS total_logical_records,
+  CASE WHEN record_type = 'T' THEN trim(t[3]) END AS rec_cnt_head_trail
+FROM l
+"""
+
+FIELD_PROFILE_SQL = "WITH l AS (SELECT regexp_replace(value, '\\r$', '') AS v FROM fixed_feed_lines WHERE value LIKE 'D%')" + " UNION ALL ".join(
+    f"""
+SELECT '{f.name}' AS field, {f.start} AS start, {f.length} AS length, count(*) AS records, count(*) FILTER (WHERE trim(x) = '') AS blank,
+  count(*) FILTER (WHERE length(x) < {f.length}) AS cut_short, count(DISTINCT x) FILTER (WHERE trim(x) <> '') AS distinct_values,
+  min(x) FILTER (WHERE trim(x) <> '') AS min_value, max(x) FILTER (WHERE trim(x) <> '') AS max_value
+FROM (SELECT substring(v, {f.start}, {f.length}) AS x FROM l)"""
+    for f in layouts_from_json(DETAIL_POSITIONS)["schema"].fields
+)
+
+DOUBLE_PRINTS_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (file_name, line_no) file_name, usid, rprnt_ind FROM ({FIXED_FEED_DETAILS_SQL})
+           UNION ALL SELECT * FROM (SELECT DISTINCT ON (file_name, line_no) file_name, usid, rprnt_ind FROM ({PIPE_FEED_DETAILS_SQL})))
+SELECT usid, count(*) AS records, count(DISTINCT file_name) AS files, count(*) FILTER (WHERE rprnt_ind = 'Y') AS reprints
+FROM d WHERE usid <> '' GROUP BY usid HAVING count(*) > 1
+"""
+
+PUBLISHED_STATEMENTS_SQL = " UNION ALL ".join(
+    f"""
+SELECT {', '.join(f'{field} AS {target}' for (field, _), target in zip(DETAIL_FIELDS, TARGET_FIELDS, strict=True))}
+FROM (SELECT DISTINCT ON (file_name, line_no) * FROM ({details}))
+WHERE file_name IN (SELECT file_name FROM ({check}) WHERE matches)"""
+    for details, check in ((FIXED_FEED_DETAILS_SQL, FIXED_TRAILER_CHECK_SQL), (PIPE_FEED_DETAILS_SQL, PIPE_TRAILER_CHECK_SQL))
+)

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 # Spark ships Avro as an external module; where the short name is not registered the class name still loads it.
 AVRO = "avro"
 AVRO_CLASS = "org.apache.spark.sql.avro.AvroFileFormat"
 
-# Writing: no trimming, quotes doubled; Spark writes NULL as an empty field and the empty string as "".
+# Writing: no trimming, quotes doubled; Spark writes NULL as an empty field and the empty string as "". A file whose
+# values may hold line breaks is read by one task, so files are kept to a bounded number of rows.
 CSV_WRITE_OPTIONS = {
     "header": True,
+    "lineSep": "\n",
+    "maxRecordsPerFile": 1_000_000,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -22,6 +25,8 @@ CSV_WRITE_OPTIONS = {
 # Reading: an unquoted empty field is NULL, a quoted one the empty string (the sentinel never occurs in data).
 CSV_READ_OPTIONS = {
     "header": True,
+    "lineSep": "\n",
+    "multiLine": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -68,13 +73,14 @@ def read_csv_exact(spark: SparkSession, path: str, schema: StructType | str, bas
 
 
 def read_quoted_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read CSV written with every value quoted and NULL as ``\\N``."""
-    return (
-        spark.read.options(header=True, escape='"', nullValue=CSV_NULL_MARKER,
-                           ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-        .schema(schema)
-        .csv(path)
-    )
+    """Read CSV written with every value quoted and NULL as ``\\N``; the text ``\\N`` has one more backslash there."""
+    read = spark.read.options(**{**CSV_READ_OPTIONS, "nullValue": CSV_NULL_MARKER}).schema(schema).csv(path)
+    return on_text_columns(read, lambda c: F.when(c.rlike(r"^\\{2,}N\z"), F.substring(c, 2, 2147483647)).otherwise(c))
+
+
+def on_text_columns(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    """Apply ``change`` to every text column."""
+    return df.select(*[change(F.col(f.name)).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name) for f in df.schema])
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from feedframe.functions.columns import group_key
 from feedframe.session import shuffle_partitions
-from feedframe.sources.files import AVRO, CSV_NULL_MARKER, CSV_WRITE_OPTIONS, resolve_format
+from feedframe.sources.files import AVRO, CSV_NULL_MARKER, CSV_WRITE_OPTIONS, on_text_columns, resolve_format
 
 # Rows per written file that a folder is split into when it is large.
 ROWS_PER_FILE = 1_000_000
@@ -24,8 +24,8 @@ ROWS_PER_FILE = 1_000_000
 def spread_for_folders(df: DataFrame, by: Sequence[str], rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Hash rows on the folder keys plus a per-folder salt, over the session's shuffle width.
 
-    Each folder is split into ``ceil(rows / rows_per_file)`` pieces, from a count per folder (a small aggregate,
-    one row per folder, joined back null-safely and broadcast when small). A hot folder is therefore written by as
+    Each folder is split into ``ceil(rows / rows_per_file)`` pieces, from a count per folder. Only folders of several
+    pieces are joined back (null-safely), so that table is small enough to be broadcast unless very many are large. A hot folder is therefore written by as
     many tasks as its size needs, a small folder by one task into one file, and all tasks write at once; a write
     straight from a few input splits would make one task create every folder in turn.
     """
@@ -33,10 +33,10 @@ def spread_for_folders(df: DataFrame, by: Sequence[str], rows_per_file: int = RO
     key = group_key(by)
     pieces = df.groupBy(key.alias("__fk")).agg(
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).cast("long").alias("__pieces")
-    )
+    ).where("__pieces > 1")
     keyed = df.withColumn("__fk", key).join(pieces, "__fk", "left")
     hashable = [F.col(f.name) for f in df.schema.fields if not isinstance(f.dataType, T.MapType)]
-    salt = F.pmod(F.xxhash64(*hashable), F.col("__pieces"))
+    salt = F.pmod(F.xxhash64(*hashable), F.coalesce("__pieces", F.lit(1)))
     return keyed.repartition(n, *[F.col(c) for c in by], salt).drop("__fk", "__pieces")
 
 
@@ -124,11 +124,10 @@ def export_by_feed(
 
 
 def write_quoted_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
-    """CSV with a header and every value quoted, quotes doubled, NULL written as ``\\N``."""
-    (
-        df.write.mode(mode)
-        .options(header=True, quoteAll=True, escape='"', nullValue=CSV_NULL_MARKER,
-                 ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-        .csv(path)
-    )
+    """CSV with a header and every value quoted, quotes doubled, NULL written as ``\\N``.
+
+    A text of backslashes and ``N`` gets one more backslash, so that it cannot be taken for NULL.
+    """
+    marked = on_text_columns(df, lambda c: F.when(c.rlike(r"^\\+N\z"), F.concat(F.lit("\\"), c)).otherwise(c))
+    marked.write.mode(mode).options(**CSV_WRITE_OPTIONS, quoteAll=True, nullValue=CSV_NULL_MARKER).csv(path)
     return path

@@ -20,6 +20,11 @@ CASES = [
     (P.pipe_lines_without_tag, P.PIPE_LINES_WITHOUT_TAG_SQL),
     (P.typed_fixed_feed_details, P.TYPED_DETAILS_SQL),
     (P.fixed_feed_trailers, P.FIXED_FEED_TRAILERS_SQL),
+    (P.pipe_feed_headers_trailers, P.PIPE_HEADERS_TRAILERS_SQL),
+    (P.fixed_feed_field_profile, P.FIELD_PROFILE_SQL),
+    (P.double_printed_statements, P.DOUBLE_PRINTS_SQL),
+    (P.publish_validated_statements, P.PUBLISHED_STATEMENTS_SQL),
+    (L.ledger_data_with_control, L.LEDGER_DATA_WITH_CONTROL_SQL),
     (L.ledger_unmatched_lines, L.LEDGER_UNMATCHED_SQL),
     (L.load_ledger_files, L.LEDGER_DATA_SQL),
     (L.ledger_control_records, L.LEDGER_CONTROL_RECORDS_SQL),

@@ -62,3 +62,15 @@ def test_digits_with_many_leading_zeros_are_read(spark):
 
     rows = spark.createDataFrame([("0000000000012",), ("7",), ("-1",), ("",), ("99999999999",)], "t string")
     assert [r[0] for r in rows.select(digits_to_int("t")).collect()] == [12, 7, None, None, None]
+
+
+def test_times_stay_as_written_in_a_zone_with_summer_time(spark):
+    from feedframe.operators.nested import columns_to_rows
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        stamps = spark.createDataFrame([("20260329023000",)], "t string").select(X.strict_timestamp("t").alias("at"))
+        assert columns_to_rows(stamps).first().value == "2026-03-29 02:30:00.000000"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

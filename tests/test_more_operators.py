@@ -20,24 +20,24 @@ from feedframe.streaming.sources import broker_options, offsets_json
 
 def test_multiline_json_files_and_json_strings(spark, scratch):
     # Made-up documents for the test.
-    doc = {"results": [{"a": 1, "b": 2, "c": "x", "d": {"id": 1.5}}, {"a": 3, "b": None, "c": "y", "d": None}]}
+    doc = {"readings": [{"level": 4, "site": "north", "unit": {"code": 2.5}}, {"level": 9, "site": None, "unit": None}]}
     path = os.path.join(scratch, "doc.json")
     with open(path, "w") as fh:
         fh.write(json.dumps(doc, indent=2))
     flat = N.flatten(read_json(spark, path))
-    assert flat.count() == 2 and set(flat.columns) == {"results_a", "results_b", "results_c", "results_d_id"}
+    assert flat.count() == 2 and set(flat.columns) == {"readings_level", "readings_site", "readings_unit_code"}
     strings = spark.createDataFrame([(1, json.dumps(doc)), (2, "{bad")], "id long, body string")
-    parsed = json_strings_to_table(strings, "body", "results array<struct<a long>>", keep=["id"])
-    got = {r.id: (None if r.doc is None or r.doc.results is None else [x.a for x in r.doc.results]) for r in parsed.collect()}
-    assert got[1] == [1, 3] and got[2] is None
+    parsed = json_strings_to_table(strings, "body", "readings array<struct<level long>>", keep=["id"])
+    got = {r.id: (None if r.doc is None or r.doc.readings is None else [x.level for x in r.doc.readings]) for r in parsed.collect()}
+    assert got[1] == [4, 9] and got[2] is None
 
 
 def test_rows_records_and_ordering(spark):
     df = from_rows(spark, [("x", 3), ("y", 1), ("z", 2)], ["k", "v"])
     assert [r.k for r in sort_rows(df, F.col("v").desc()).collect()] == ["x", "z", "y"]
     assert [r.k for r in limit_rows(df, 2, [F.col("v")]).collect()] == ["y", "z"]
-    recs = from_records(spark, [{"Add": "USA", "Name": "a", "Sal": 30000}, {"Add": "IND", "Name": "b", "Sal": 22000}])
-    assert sorted(recs.columns) == ["Add", "Name", "Sal"]
+    recs = from_records(spark, [{"town": "Oslo", "trips": 7}, {"town": "Bern", "trips": 4}])
+    assert sorted(recs.columns) == ["town", "trips"]
     assert sum(r.rows for r in partition_profile(df.repartition(2)).collect()) == 3
 
 
@@ -55,10 +55,10 @@ def test_struct_fields_names_and_messages(spark):
 
 def test_group_first_and_small_windows(spark, scratch):
     staff = spark.createDataFrame(
-        [("USA", "a", 30000), ("USA", "b", 30000), ("IND", "c", 22000), ("IND", "d", 1000)], "Add string, Name string, Sal long"
+        [("north", "kim", 80), ("north", "lee", 80), ("south", "max", 55), ("south", "noa", 20)], "area string, who string, pay long"
     )
-    top = {r.Add: (r.max_Sal, r.Name) for r in group_max_first(staff, ["Add"], "Sal", "Name", [("Sal", False), ("Name", True)]).collect()}
-    assert top == {"USA": (30000, "a"), "IND": (22000, "c")}
+    top = {r.area: (r.max_pay, r.who) for r in group_max_first(staff, ["area"], "pay", "who", [("pay", False), ("who", True)]).collect()}
+    assert top == {"north": (80, "kim"), "south": (55, "max")}
     marks = spark.createDataFrame([("s", 1, 90), ("s", 2, 90), ("s", 3, 70), ("t", 4, 50)], "stream string, id long, marks long")
     rn = {r.id: r.row_num for r in with_row_number(marks, ["stream"], ["marks", "id"]).collect()}
     assert rn == {3: 1, 1: 2, 2: 3, 4: 1}

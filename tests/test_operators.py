@@ -164,19 +164,21 @@ def test_unpivot_text_values(spark):
 
 def test_upsert_delete_insert(spark):
     target = spark.createDataFrame(
-        [(1, "old", 100, 10.5), (2, "old", None, None), (3, "old", 200, 10.5), (None, "old", 5, 1.0)],
+        [(11, "open", 40, 2.25), (14, "held", None, None), (17, "open", 75, 2.25), (None, "held", 8, 0.5)],
         "id long, b string, c long, d double",
     )
-    changes = spark.createDataFrame([(1, "new"), (2, None), (3, "new"), (3, "newer"), (9, "ins"), (None, "nul")], "id long, b string")
+    changes = spark.createDataFrame([(11, "shut"), (14, None), (17, "shut"), (17, "sold"), (30, "fresh"), (None, "lost")], "id long, b string")
     merged = T.upsert(target, changes, ["id"], ["b"])
     assert merged.columns == ["id", "c", "d", "b"]
     rows = sorted((r.id or 0, r.b, r.c) for r in merged.collect())
-    assert rows == [(0, "nul", None), (0, "old", 5), (1, "new", 100), (2, "old", None), (3, "new", 200), (3, "newer", 200), (9, "ins", None)]
-    kept = T.delete_where(target, F.col("d") == 10.5)
+    assert rows == [
+        (0, "held", 8), (0, "lost", None), (11, "shut", 40), (14, "held", None), (17, "shut", 75), (17, "sold", 75), (30, "fresh", None)
+    ]
+    kept = T.delete_where(target, F.col("d") == 2.25)
     assert sorted(r.id for r in kept.collect() if r.id is not None) == []
     assert kept.count() == 1
     new = T.new_keys_only(changes, target, ["id"])
-    assert [r.id for r in new.collect()] == [9]
+    assert [r.id for r in new.collect()] == [30]
     assert T.insert_rows(target, target).count() == 8
 
 
@@ -226,10 +228,10 @@ def test_position_filter_date_tag_and_max_rank(spark):
     tagged = tag_date_format(lines, "line_no", "YYYYMMDD")
     assert tagged.columns == ["file_name", "line_no", "DATE_FORMAT", "value"]
     items = spark.createDataFrame(
-        [("A", 100), ("A", 107), ("A", 100), ("B", 25), ("C", 100), ("C", 90)], "item string, sell long"
+        [("pen", 3), ("pen", 9), ("ink", 4), ("ink", 4), ("pad", 4), ("pad", 1)], "item string, sell long"
     )
     got = sorted((r.item, r.max_sell, r.max_rank) for r in max_with_rank(items, ["item"], "sell").collect())
-    assert got == [("A", 107, 3), ("B", 25, 4), ("C", 100, 6)]
+    assert got == [("ink", 4, 1), ("pad", 4, 4), ("pen", 9, 6)]
     msgs = spark.createDataFrame([("t", 0, 5, None, b"ab")], "topic string, partition int, offset long, key binary, value binary")
     row = project_messages(msgs, "topic", "octet_length(value) AS n", F.col("key").isNull().alias("no_key")).first()
     assert (row.topic, row.n, row.no_key) == ("t", 2, True)

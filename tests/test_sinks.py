@@ -12,7 +12,7 @@ from feedframe.sources.sinks import export_tables_csv, write_partitioned, write_
 
 def test_csv_export_keeps_values_and_empty_tables(spark, scratch):
     # Made-up values for the test: padding, quotes, commas, NULs, an empty string and a NULL.
-    rows = [(1, ""), (2, None), (3, " a "), (4, 'q"q'), (5, "a,b"), (6, "x\x00")]
+    rows = [(1, ""), (2, None), (3, " a "), (4, 'q"q'), (5, "a,b"), (6, "x\x00"), (7, "two\nlines"), (8, "a\r\nb\r"), (9, "\\N")]
     df = spark.createDataFrame(rows, "id long, s string")
     empty = spark.createDataFrame([], "id long, s string")
     paths = export_tables_csv({"T": df, "E": empty}, scratch, feed="feed1")
@@ -21,6 +21,13 @@ def test_csv_export_keeps_values_and_empty_tables(spark, scratch):
     assert read_csv_exact(spark, paths["E"], df.schema).count() == 0
 
 
+def test_quoted_csv_tells_null_from_its_marker(spark, scratch):
+    # Made-up values for the test: the null marker as text, line breaks, an empty text and a NULL.
+    df = spark.createDataFrame([(1, "\\N"), (2, "\\\\N"), (3, None), (4, ""), (5, 'a\n"b"\r\n')], "id long, s string")
+    path = write_quoted_csv(df, os.path.join(scratch, "marker"))
+    assert sorted(read_quoted_csv(spark, path, df.schema).collect()) == sorted(df.collect())
+
+
 def test_quoted_csv_quotes_text_and_keeps_nulls(spark, scratch):
     df = spark.createDataFrame([(1, "A", None), (2, None, "2026-01-02")], "id long, s string, d string").withColumn(
         "d", F.to_date("d")
