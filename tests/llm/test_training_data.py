@@ -74,7 +74,9 @@ def test_huffman_codes_are_complete_and_short():
 
 def test_byte_bpe_matches_the_tokenizer_and_decodes(spark, odd_docs, byte_tokenizer):
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    for row in byte_bpe.decode_ids(byte_bpe.encode_texts(odd_docs, ranks), ranks).collect():
+    apart = byte_bpe.decode_ids(byte_bpe.encode_texts(odd_docs, ranks), ranks)
+    assert sorted(byte_bpe.coded_and_decoded(odd_docs, ranks).collect()) == sorted(apart.collect())
+    for row in apart.collect():
         text = ODD_TEXTS[row.doc_id] or ""
         assert np.frombuffer(row.ids, "<u4").tolist() == byte_tokenizer(text)
         assert bytes(row.decoded).decode() == text
