@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from codecs import charmap_decode
 from functools import lru_cache
 
@@ -10,6 +11,8 @@ from feedframe.llm.texts import ChunkEncoder, KnownChunks
 
 #: Marks that always form tokens apart from the letters before them.
 _MARKS = ".,;:!?%*&$#|)"
+#: Between two words a line end is a token of its own.
+_LINE_END = re.compile(r"(?<=\S)\n(?=\S)")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -54,11 +57,7 @@ def id_encoder(path: str, keep_spaces: bool) -> ChunkEncoder:
 
     marks, line_end = KnownChunks(whole, 10_000), whole("\n") if keep_spaces else b""
 
-    def encode(chunk: str) -> bytes:
-        if "\n" in chunk:  # between two words a line end is a token of its own
-            head, _, tail = chunk.partition("\n")
-            if head and tail and not head[-1].isspace() and not tail[0].isspace():
-                return encode(head) + line_end + encode(tail)
+    def encode_line(chunk: str) -> bytes:
         core = chunk.rstrip(_MARKS)
         word = core[1:] if keep_spaces and core[:1] == " " else core
         if word.isascii() and word.isalpha():  # of plain letters only the case can change
@@ -71,4 +70,7 @@ def id_encoder(path: str, keep_spaces: bool) -> ChunkEncoder:
         ids = b"".join([one[t.id] for t in merge(letters if len(word) == len(core) else space + letters)])
         return ids if len(core) == len(chunk) else ids + marks[chunk[len(core) :]]
 
+    def encode(chunk: str) -> bytes:
+        return line_end.join(map(encode_line, _LINE_END.split(chunk))) if "\n" in chunk else encode_line(chunk)
+
     return ChunkEncoder(encode, keep_spaces)

@@ -11,7 +11,7 @@ import pytest
 
 
 from feedframe.llm import byte_bpe, components, fingerprints, html_text, huffman, packing, secret_spans, simhash, sliced_search, suffix_dedup, token_files, toxicity
-from feedframe.llm.tokenizing import tokenizer_file
+from feedframe.llm.tokenizing import id_encoder, tokenizer_file
 
 R = random.Random(3)
 ODD_TEXTS = ["", None, " ", "  a  b ", "it's\n\nso \t", "a\nB c", "é ñ x", "word " * 3000, "same text here", "same text here", "<|endoftext|> x!"]
@@ -66,6 +66,16 @@ def test_token_files_give_back_all_ids_in_order(spark, odd_docs, byte_tokenizer,
         start += len(expected)
 
 
+@pytest.mark.parametrize(("name", "keep_spaces"), [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_long_word_lists_give_the_ids_of_the_tokenizer(name, keep_spaces):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    for text in ("\n".join(words(5000).split()), "a\n\nb\nc,\nd7\n \ne\n" * 1000):
+        ids = id_encoder(tokenizer_file(name), keep_spaces).encode(text)
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_huffman_codes_are_complete_and_short():
     counts = np.array([0, 5, 1, 1, 1, 900, 30, 2])
     lengths = huffman.code_lengths(counts, 4)
