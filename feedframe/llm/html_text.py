@@ -35,14 +35,21 @@ BESIDE_NAMES = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header menu modal "
     "nav navbar navigation newsletter notice popup promo related replies share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Elements that mark the article, and names of parts that may hold more words than it.
+ARTICLES = frozenset(("article", "main"))
+COMMENTS = frozenset((".comment", ".comments", ".disqus", ".replies"))
 TAG_COST = 0.02
 
 _MARKUP = re.compile(
     rf"""<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*(?<!/)>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""",
     re.S | re.I,
 )
+#: Names in a class that tell of a part elsewhere on the page, such as "with-sidebar".
+_ELSEWHERE = re.compile(r"(?<![a-z0-9])(?:with|without|has|have|no)[-_]+[a-z0-9]+")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
+#: An enclosing part: its number on the page, its element and the words of its class, id and role.
+Part = tuple[int, tuple[str, ...]]
 #: A block: its text, the tags before it, its own element and the names of the parts around it.
 Block = tuple[str, int, str, tuple[str, ...]]
 
@@ -51,22 +58,23 @@ def part_names(element: str, attributes: str) -> tuple[str, ...]:
     """An enclosing part's element and the words of its class, id and role."""
     if not attributes:
         return (element,)
-    words = re.split(r"[^a-z0-9]+", " ".join(next(filter(None, m.groups()), "") for m in _NAMES.finditer(attributes)).lower())
+    named = " ".join(next(filter(None, m.groups()), "") for m in _NAMES.finditer(attributes)).lower()
+    words = re.split(r"[^a-z0-9]+", _ELSEWHERE.sub(" ", named))
     return (element, *(f".{w}" for w in words if w))
 
 
 def text_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order: references decoded, white space as single spaces, empty ones left out."""
-    blocks: list[Block] = []
-    parts: list[tuple[str, ...]] = []
+    blocks: list[tuple[str, int, str, tuple[Part, ...]]] = []
+    parts: list[Part] = []
     pieces: list[str] = []
-    own, tags, at = "", 0, 0
+    own, tags, at, opened = "", 0, 0, 0
 
     def close() -> None:
         nonlocal pieces, tags
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            blocks.append((text, tags, own, tuple(name for part in parts for name in part)))
+            blocks.append((text, tags, own, tuple(parts)))
             tags = 0
         pieces = []
 
@@ -84,13 +92,46 @@ def text_blocks(page: str) -> list[Block]:
             own = "" if m[2] else element
             if element in PARTS and not m[4].endswith("/"):
                 if not m[2]:
-                    parts.append(part_names(element, m[4]))
-                elif any(p[0] == element for p in parts):
-                    while parts.pop()[0] != element:
+                    opened += 1
+                    parts.append((opened, part_names(element, m[4])))
+                elif any(names[0] == element for _, names in parts):
+                    while parts.pop()[1][0] != element:
                         pass
     pieces.append(page[at:])
     close()
-    return blocks
+    around = wrappers([(text.count(" ") + 1, parts) for text, _, _, parts in blocks])
+    return [
+        (text, tags, own, tuple(n for number, names in parts for n in names if number not in around or not is_beside((n,))))
+        for text, tags, own, parts in blocks
+    ]
+
+
+def wrappers(blocks: list[tuple[int, tuple[Part, ...]]]) -> set[int]:
+    """Parts named like something beside the article that in fact wrap it, given each block's words and parts.
+
+    Of the words in the page's article and main elements, or of all words on a page without them, such a part holds most.
+    It has an article or main element inside, or leaves next to no text outside itself and other parts beside the
+    article. Readers' comments may do so too, but never wrap an article.
+    """
+    beside = {part: is_beside(part[1]) for _, parts in blocks for part in parts}
+    if not any(beside.values()):
+        return set()
+    places = [[i for i, part in enumerate(parts) if part[1][0] in ARTICLES and not beside[part]] for _, parts in blocks]
+    marked = any(places)
+    held, around = Counter(), Counter()
+    total = free = 0
+    for (words, parts), articles in zip(blocks, places, strict=True):
+        if marked and not articles:
+            continue
+        total += words
+        free += 0 if any(beside[part] for part in parts) else words
+        for i, part in enumerate(parts):
+            if beside[part]:
+                comments = not COMMENTS.isdisjoint(part[1])
+                held[part] += 0 if comments else words
+                if articles and i < (articles[0] if comments else articles[-1]):
+                    around[part] += words
+    return {part[0] for part, words in held.items() if 2 * around[part] > total or 2 * words > total and words > 10 * free}
 
 
 def is_beside(names: tuple[str, ...]) -> bool:
@@ -110,7 +151,8 @@ def learn_weights(pages: list[str]) -> dict[str, float]:
                 for name in {own, *names, ""}:
                     (inside if mark else outside)[name] += words
     base = np.log((inside[""] + 1) / (outside[""] + 1))
-    return {n: float(np.log((inside[n] + 1) / (outside[n] + 1)) - base) for n in {*inside, *outside} - {""}}
+    names = {*inside, *outside} - {"", "div"}  # a div alone says nothing: it may hold an article or an advert
+    return {n: float(np.log((inside[n] + 1) / (outside[n] + 1)) - base) for n in names}
 
 
 def main_text(page: str, weights: dict[str, float]) -> str:

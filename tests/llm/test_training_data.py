@@ -160,6 +160,26 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert html_text.main_text("", {}) == ""
 
 
+ARTICLE = f"<h1>Title</h1><p>{'some words of the text ' * 20}</p>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div class='page with-sidebar'><nav>Home</nav><article>{ARTICLE}</article><div class='sidebar'>More</div></div>",
+        f"<div class='sidebar-right'><main>{ARTICLE}</main></div><aside><article>Teaser</article></aside>",
+        f"<main><div class='content sidebar-right'><article>{ARTICLE}</article></div></main>",
+        f"<main><div class='content no-sidebar'>{ARTICLE}</div><div class='comments'>{'<p>Nice read!</p>' * 99}</div></main>",
+        f"<form id='page'><nav>Home</nav><div class='text'>{ARTICLE}</div><footer>us</footer></form>",
+        f"<div class='text'>{ARTICLE}</div><div class='comments'>{'<p>Nice read!</p>' * 999}</div>",
+    ],
+)
+def test_parts_around_the_article_do_not_hide_it(page):
+    known = f"<nav>Home</nav><form>Search</form><article>{ARTICLE}</article><div class='sidebar'>More</div><div class='comments'>Nice</div>"
+    text = "\n".join(("Title", ("some words of the text " * 20).strip()))
+    assert html_text.main_text(page, html_text.learn_weights([known] * 50)) == text
+
+
 def test_field_finds_a_secret_without_a_pattern(spark):
     # Credentials made up for this test.
     rows = [(i, f"{words(30)} token = \"{R.getrandbits(160):040x}\" {words(30)}" if i % 2 else words(60)) for i in range(120)]
