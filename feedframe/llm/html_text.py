@@ -35,8 +35,9 @@ BESIDE_NAMES = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header menu modal "
     "nav navbar navigation newsletter notice popup promo related replies share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
-#: Elements that mark the article, and names of parts that may hold more words than it.
+#: Elements that mark the article, those that lay out a page, and names of parts that may hold more words than the article.
 ARTICLES = frozenset(("article", "main"))
+LAYOUT = ARTICLES | {"div"}
 COMMENTS = frozenset((".comment", ".comments", ".disqus", ".replies"))
 TAG_COST = 0.02
 
@@ -50,8 +51,8 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 
 #: An enclosing part: its number on the page, its element and the words of its class, id and role.
 Part = tuple[int, tuple[str, ...]]
-#: A block: its text, the tags before it, its own element and the names of the parts around it.
-Block = tuple[str, int, str, tuple[str, ...]]
+#: A block: its text, the tags before it, its own element, the numbers of the content parts and the names of all parts around it.
+Block = tuple[str, int, str, frozenset[int], tuple[str, ...]]
 
 
 def part_names(element: str, attributes: str) -> tuple[str, ...]:
@@ -100,12 +101,30 @@ def text_blocks(page: str) -> list[Block]:
     pieces.append(page[at:])
     close()
     around = wrappers([(text.count(" ") + 1, parts) for text, _, _, parts in blocks])
+    named = [tuple(n for number, names in parts for n in names if number not in around or not is_beside((n,))) for *_, parts in blocks]
+    content = content_parts([(text.count(" ") + 1, parts) for (text, _, _, parts), names in zip(blocks, named, strict=True) if not is_beside(names)])
     return [
-        (text, tags, own, tuple(n for number, names in parts for n in names if number not in around or not is_beside((n,))))
-        for text, tags, own, parts in blocks
+        (text, tags, own, content & {0, *(number for number, _ in parts)}, names)
+        for (text, tags, own, parts), names in zip(blocks, named, strict=True)
     ]
 
 
+def content_parts(blocks: list[tuple[int, tuple[Part, ...]]]) -> frozenset[int]:
+    """Parts that hold running text themselves and not only further parts; the page itself is number 0.
+
+    ``blocks`` has the words and parts of each block that may be of the article. Lists, tables and the like belong to the
+    text of the part around them, as does a part with a single block: it is a paragraph.
+    """
+    sizes = Counter(number for _, parts in blocks for number, _ in parts)
+    held, direct = Counter(), Counter()
+    for words, parts in blocks:
+        around = [0, *(number for number, names in parts if names[0] in LAYOUT and sizes[number] > 1)]
+        direct[around[-1]] += words
+        for number in around:
+            held[number] += words
+    return frozenset(number for number, words in direct.items() if 2 * words >= held[number])
+
+
 def wrappers(blocks: list[tuple[int, tuple[Part, ...]]]) -> set[int]:
     """Parts named like something beside the article that in fact wrap it, given each block's words and parts.
 
@@ -146,7 +165,7 @@ def learn_weights(pages: list[str]) -> dict[str, float]:
         blocks = text_blocks(page)
         marked = [not is_beside(names) and ("article" in names or "main" in names) for *_, names in blocks]
         if any(marked):
-            for (text, _, own, names), mark in zip(blocks, marked, strict=True):
+            for (text, _, own, _, names), mark in zip(blocks, marked, strict=True):
                 words = text.count(" ") + 1
                 for name in {own, *names, ""}:
                     (inside if mark else outside)[name] += words
@@ -159,16 +178,20 @@ def main_text(page: str, weights: dict[str, float]) -> str:
     """The best-scoring contiguous run of blocks, without the parts in it that are known not to be the article."""
     blocks = text_blocks(page)
     best, span, total, first = 0.0, (0, 0), 0.0, 0
-    for i, (text, tags, own, names) in enumerate(blocks):
-        if is_beside(names) and ("article" in names or "main" in names):
+    begun: frozenset[int] = frozenset()  # content parts around the blocks of the current run
+    for i, (text, tags, own, content, names) in enumerate(blocks):
+        beside = is_beside(names)
+        if beside and ("article" in names or "main" in names or content & begun):
             continue  # an insert does not end the article around it
-        odds = -3.0 if is_beside(names) else 1.0 + sum(weights.get(n, 0.0) for n in {own, *names})
+        odds = -3.0 if beside else 1.0 + sum(weights.get(n, 0.0) for n in {own, *names})
         total += (text.count(" ") + 1) * min(3.0, max(-3.0, odds)) - TAG_COST * tags
+        if not beside:
+            begun |= content
         if total > best:
             best, span = total, (first, i + 1)
         if total <= 0:
-            total, first = 0.0, i + 1
-    return "\n".join(text for text, _, _, names in blocks[slice(*span)] if not is_beside(names))
+            total, first, begun = 0.0, i + 1, frozenset()
+    return "\n".join(text for text, *_, names in blocks[slice(*span)] if not is_beside(names))
 
 
 def train_weights(pages: DataFrame, most: int = 2000) -> dict[str, float]:

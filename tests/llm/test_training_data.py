@@ -180,6 +180,19 @@ def test_parts_around_the_article_do_not_hide_it(page):
     assert html_text.main_text(page, html_text.learn_weights([known] * 50)) == text
 
 
+@pytest.mark.parametrize("begin, end", [("<div class='post'>", "</div>"), ("", ""), ("<div id='page'><nav>Home</nav><div class='post'>", "</div><footer>us</footer></div>")])
+def test_long_inserts_do_not_end_the_text_around_them(begin, end):
+    insert = f"<div class='newsletter'><p>{'Get our letter ' * 60}</p></div>"
+    page = f"{begin}<h1>Title</h1><p>A short opening.</p>{insert}<ul><li>One point</li></ul>{insert}<p>{'The rest of it ' * 30}</p>{insert}<p>The end.</p>{end}"
+    text = "\n".join(("Title", "A short opening.", "One point", ("The rest of it " * 30).strip(), "The end."))
+    assert html_text.main_text(page, {}) == text
+
+
+def test_an_advert_between_two_parts_of_a_page_parts_them():
+    page = f"<div id='page'><div><p>Skip</p><p>to text</p></div><div class='ad'>{'Buy now ' * 9}</div><div>{ARTICLE}</div></div>"
+    assert html_text.main_text(page, {}).startswith("Title\nsome words")
+
+
 def test_field_finds_a_secret_without_a_pattern(spark):
     # Credentials made up for this test.
     rows = [(i, f"{words(30)} token = \"{R.getrandbits(160):040x}\" {words(30)}" if i % 2 else words(60)) for i in range(120)]
