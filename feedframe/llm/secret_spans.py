@@ -247,11 +247,19 @@ def train_field(docs: DataFrame, most: int = 200, window: int = 8) -> SecretFiel
     return field
 
 
+def is_covered(start: int, end: int, spans: list[Span]) -> bool:
+    """Whether the spans, which are in order of their start, hold every character from ``start`` to ``end``."""
+    for _, a, b in spans:
+        if a <= start < b:
+            start = b
+    return start >= end
+
+
 def secret_spans(field: SecretField, text: str = "text") -> Column:
     """All secrets of the text column: an array of (kind, start, end), by start, then kind; ends are exclusive.
 
-    Positions count code points. ``field`` is the kind of the spans that only the field finds; those that overlap a
-    pattern match are left to it. A null text has none.
+    Positions count code points. ``field`` is the kind of the spans that the field finds; those that lie wholly within
+    pattern matches are left to them, while one that reaches further overlaps them. A null text has none.
     """
     sent = SparkSession.getActiveSession().sparkContext.broadcast(field)  # a fixed size, whatever the data
 
@@ -262,7 +270,7 @@ def secret_spans(field: SecretField, text: str = "text") -> Column:
             found = []
             for x in texts:
                 fixed = pattern_spans(x)
-                more = [("field", a, b) for a, b in tagger.spans(x) if not any(a < end and start < b for _, start, end in fixed)]
+                more = [("field", a, b) for a, b in tagger.spans(x) if not is_covered(a, b, fixed)]
                 spans = sorted(fixed + more, key=lambda s: (s[1], (*KINDS, "field").index(s[0])))
                 found.append([{"kind": k, "start": a, "end": b} for k, a, b in spans])
             yield pd.Series(found, dtype=object)

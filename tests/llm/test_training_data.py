@@ -205,6 +205,18 @@ def test_field_finds_a_secret_without_a_pattern(spark):
     assert "[secret]" in masked[1] and masked[2] is None and masked[3] == "plain words"
 
 
+def test_secrets_that_reach_beyond_a_pattern_are_masked_whole(spark):
+    # Credentials made up for this test.
+    secret, field = '"abcdef12$%x9Kq"', secret_spans.SecretField()
+    for token in (secret, '"abcdef12"'):
+        field.weights[secret_spans.token_rows(token, field.words)[0][0], 1] = 9
+    docs = spark.createDataFrame([(1, f"my password = {secret} is long"), (2, 'my password = "abcdef12" is short')], "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in secret_spans.without_secrets(docs, field).collect()}
+    assert masked == {1: 'my [secret]" is long', 2: 'my [secret]" is short'}
+    found = {r.doc_id: [s.kind for s in r.found] for r in docs.select("doc_id", secret_spans.secret_spans(field).alias("found")).collect()}
+    assert found == {1: ["assign", "field"], 2: ["assign"]}
+
+
 def test_classifier_on_held_out_documents(spark):
     data = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
     labels = spark.read.parquet(f"{data}/labels.parquet").toPandas().set_index("doc_id").toxic
