@@ -27,6 +27,8 @@ KINDS = ("assign", "access", "hex")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
+#: Texts with a pattern match, as Spark reads patterns.
+_ANY = rf"{_HEX.pattern}|{_ACCESS.pattern}|(?i:{_ASSIGN.pattern.removesuffix('+)')}{{6,}}))"
 _TOKEN = re.compile(r"\S+")
 _EDGES = "\"'`,;:()[]{}<>.="
 ROWS = 1 << 16
@@ -220,15 +222,15 @@ def tagged_tokens(text: str) -> tuple[list[str], list[int]]:
     return [text[a:b] for a, b in places], tags
 
 
-def train_field(docs: DataFrame, most: int = 200, window: int = 8) -> SecretField:
+def train_field(docs: DataFrame, most: int = 200, window: int = 8, most_chars: int = 50_000) -> SecretField:
     """Fit the field to pattern matches in up to ``most`` documents with one and as many without, drawn by
-    the hash of their id.
+    the hash of their id. Only texts of up to ``most_chars`` characters are drawn, so the driver's memory stays bounded.
 
     Each match gives a chain of the ``window`` tokens on either side; documents without a match give such a chain from
     their middle. Without any match all tokens count as outside.
     """
-    texts = docs.select("doc_id", text_or_empty("text").alias("text")).where(F.length("text") <= 50_000)
-    likely = F.col("text").rlike(f"{_HEX.pattern}|{_ACCESS.pattern}")
+    texts = docs.select("doc_id", text_or_empty("text").alias("text")).where(F.length("text") <= most_chars)
+    likely = F.col("text").rlike(_ANY)
     sample = texts.withColumn("likely", likely)
     drawn = [sample.where(F.col("likely") == y).orderBy(F.xxhash64("doc_id"), "text").limit(most).toPandas()["text"].tolist() for y in (True, False)]
     tagged = [tagged_tokens(text) for some in drawn for text in some]

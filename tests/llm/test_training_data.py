@@ -205,6 +205,15 @@ def test_field_finds_a_secret_without_a_pattern(spark):
     assert "[secret]" in masked[1] and masked[2] is None and masked[3] == "plain words"
 
 
+def test_field_learns_from_assignments_alone(spark):
+    # Credentials made up for this test.
+    rows = [(i, f"{words(20)} password=Summer{2000 + i} {words(20)}" if i % 20 == 0 else words(40)) for i in range(2000)]
+    field = secret_spans.train_field(spark.createDataFrame(rows, "doc_id long, text string"), most=40)
+    text = f"{words(20)} kennwort=Winter2031 {words(20)}"
+    assert not secret_spans.pattern_spans(text)
+    assert [text[a:b] for a, b in secret_spans.SecretTagger(field).spans(text)] == ["kennwort=Winter2031"]
+
+
 def test_secrets_that_reach_beyond_a_pattern_are_masked_whole(spark):
     # Credentials made up for this test.
     secret, field = '"abcdef12$%x9Kq"', secret_spans.SecretField()
