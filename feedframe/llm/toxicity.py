@@ -153,19 +153,23 @@ class TextScorer:
 def train_classifier(docs: DataFrame, labels: DataFrame, most: int = 6000, most_chars: int = 10_000) -> TextCnn:
     """Fit a classifier on labelled documents.
 
-    ``labels`` has doc_id and toxic (0 or 1; null: no label). Up to ``most`` / 2 documents of each class are drawn by
-    the hash of their id, and texts over ``most_chars`` characters are left out of the fit, so the driver's memory
-    stays bounded. A fifth of them is held back to choose the threshold of each language. Without both classes every
-    text gets the score of the class there is, or 0.
+    ``labels`` has doc_id and toxic (0 or 1; null: no label). Of the texts of up to ``most_chars`` characters, up to
+    ``most`` / 2 of each class are drawn by the hash of their id, so the driver's memory stays bounded. A fifth of them
+    is held back to choose the threshold of each language. If the labels have one class only, every text gets its score,
+    and 0 without labels; a class that is labelled but has no text to learn from is an error.
     """
     known = labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    drawn = [known.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most // 2) for y in (0, 1)]
     language = F.coalesce(F.col("lang"), F.lit("")) if "lang" in docs.columns else F.lit("")
-    texts = docs.select("doc_id", text_or_empty("text").alias("text"), language.alias("lang"))
-    found = texts.where(F.length("text") <= most_chars).join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
+    texts = docs.select("doc_id", text_or_empty("text").alias("text"), language.alias("lang")).where(F.length("text") <= most_chars)
+    usable = known.join(texts.select("doc_id"), "doc_id", "left_semi")
+    drawn = [usable.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most // 2) for y in (0, 1)]
+    found = texts.join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
     sample = found.toPandas().sort_values(["doc_id", "text"], ignore_index=True)
     model = TextCnn()
     if sample["toxic"].nunique() < 2:
+        missing = {r["toxic"] for r in known.select("toxic").distinct().collect()} - set(sample["toxic"])
+        if missing:
+            raise ValueError(f"no text of up to {most_chars} characters has the label toxic = {min(missing)}")
         model.weights[:] = 0
         model.offset = 10.0 if len(sample) and sample["toxic"][0] == 1 else -10.0
         return model

@@ -232,3 +232,14 @@ def test_classifier_on_held_out_documents(spark):
     rows = [r for r in toxicity.corpus_toxicity(spark, data).collect() if r.held_out and r.doc_id in labels.index]
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 3 == 1) and 0 <= r.score <= 1 for r in rows)
     assert np.mean([r.predicted == labels[r.doc_id] for r in rows]) > 0.9
+
+
+def test_long_texts_do_not_shrink_the_classifiers_sample(spark, monkeypatch):
+    rows = [(i, "word " * (5000 if i % 4 else 5), i // 4 % 2) for i in range(160)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    fitted = []
+    monkeypatch.setattr(toxicity.TextCnn, "fit", lambda self, texts, labels: fitted.extend(labels))
+    toxicity.train_classifier(table.select("doc_id", "text"), table.select("doc_id", "toxic"), most=20)
+    assert len(fitted) == 16  # and a fifth is held back
+    with pytest.raises(ValueError, match="toxic = 1"):
+        toxicity.train_classifier(table.where("toxic = 0 OR length(text) > 10000").select("doc_id", "text"), table.select("doc_id", "toxic"))
