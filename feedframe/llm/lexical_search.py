@@ -26,11 +26,16 @@ from feedframe.session import read_table, work_dir
 
 #: Postings in one block of the index.
 BLOCK_POSTINGS = 500_000
+#: A stratum with more than this part of all postings is dealt to several tasks; there are fewer such strata than parts.
+COMMON_PARTS = 1000
 #: Bytes of query texts answered in one pass over the index.
 QUERY_BYTES = 4 << 20
 #: Query terms times documents up to which all queries are scored at once.
 FEW_CELLS = 1 << 20
 
+#: Stands for a null id in the index.
+NO_ID = -(2**63)
+
 # Terms are runs of ASCII letters and digits and of all bytes beyond ASCII, A to Z in lower case.
 TO_TERMS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -54,44 +59,42 @@ def term_weight(documents: int, holding: int) -> int:
 
 
 def document_terms(docs: DataFrame) -> DataFrame:
-    """Each document that has terms: doc_id, n (its terms with repeats), terms and their occurrences."""
-    columns = ["doc_id", "n", "terms", "occurrences"]
+    """Each document that has terms: doc_id, n (its terms with repeats), postings (its distinct terms), terms, joined by
+    spaces, and their occurrences as 32-bit integers."""
+    columns = ["doc_id", "n", "postings", "terms", "occurrences"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 4 << 20):
-            ids, sizes, found, times = [], [], [], []
+            rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                 if some := terms(text.as_buffer().to_pybytes()):
                     counts = Counter(some)
-                    ids.append(doc_id)
-                    sizes.append(len(some))
-                    found.append(list(counts))
-                    times.append(list(counts.values()))
-            kinds = (pa.int64(), pa.int64(), pa.list_(pa.binary()), pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip((ids, sizes, found, times), kinds, strict=True)], columns)
+                    times = np.fromiter(counts.values(), "<i4", len(counts))
+                    rows.append((doc_id, len(some), len(counts), b" ".join(counts), times.tobytes()))
+            kinds = [pa.int64()] * 3 + [pa.binary()] * 2
+            values = zip(*rows, strict=True) if rows else [[]] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(values, kinds, strict=True)], columns)
 
-    return docs.select("doc_id", text_or_empty("text").alias("text")).mapInArrow(count, "doc_id long, n long, terms array<binary>, occurrences array<int>")
+    found = docs.select("doc_id", text_or_empty("text").alias("text"))
+    return found.mapInArrow(count, "doc_id long, n long, postings long, terms binary, occurrences binary")
 
 
 def blocks_of_strata(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Index blocks from documents sorted by normaliser and id."""
     names = ["m", "docs", "terms", "ends", "occurrences", "places"]
-    kinds = [pa.int64(), *(pa.list_(x) for x in (pa.int64(), pa.binary(), pa.int32(), pa.int32(), pa.int32()))]
     held: list[pa.RecordBatch] = []
 
     def block() -> pa.RecordBatch:
-        some = pa.Table.from_batches(held).combine_chunks()
+        some = pa.Table.from_batches(held)
         held.clear()
-        lists = some["terms"].chunk(0)
-        coded = lists.flatten().dictionary_encode()
-        sizes = np.diff(lists.offsets.to_numpy())
-        codes, times = coded.indices.to_numpy(), some["occurrences"].chunk(0).flatten().to_numpy()
-        places = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        coded = pa.array(b" ".join(some["terms"].to_pylist()).split(b" "), pa.binary()).dictionary_encode()
+        codes, times = coded.indices.to_numpy(), np.frombuffer(b"".join(some["occurrences"].to_pylist()), "<i4")
+        places = np.repeat(np.arange(len(some), dtype="<i4"), some["postings"].to_numpy())
         order = np.lexsort((places, -times, codes))
-        ends = np.cumsum(np.bincount(codes, minlength=len(coded.dictionary)))
-        values = [some["m"][0].as_py(), some["doc_id"].to_numpy(), coded.dictionary, ends.astype(np.int32), times[order], places[order]]
-        columns = [pa.array([values[0]])] + [pa.ListArray.from_arrays([0, len(x)], pa.array(x) if isinstance(x, np.ndarray) else x) for x in values[1:]]
-        return pa.RecordBatch.from_arrays([c.cast(k) for c, k in zip(columns, kinds, strict=True)], names)
+        ends = np.cumsum(np.bincount(codes, minlength=len(coded.dictionary))).astype("<i4")
+        docs = some["doc_id"].fill_null(NO_ID).to_numpy().astype("<i8")
+        values = [docs.tobytes(), b" ".join(coded.dictionary.to_pylist()), *(x.tobytes() for x in (ends, times[order], places[order]))]
+        return pa.RecordBatch.from_arrays([some["m"].chunk(0)[:1], *(pa.array([x], pa.binary()) for x in values)], names)
 
     postings = 0
     for batch in slices(batches, 4 << 20):
@@ -104,7 +107,7 @@ def blocks_of_strata(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 yield block()
                 postings = 0
             held.append(batch.slice(begin, end - begin))
-            postings += pc.sum(pc.list_value_length(held[-1]["terms"])).as_py()
+            postings += pc.sum(held[-1]["postings"]).as_py()
     if held:
         yield block()
 
@@ -117,26 +120,31 @@ def write_index(spark: SparkSession, docs: DataFrame, folder: str) -> None:
     """
     document_terms(docs).write.parquet(f"{folder}/documents")
     found = spark.read.parquet(f"{folder}/documents")
-    size = found.agg(F.count("*").alias("documents"), F.coalesce(F.sum("n"), F.lit(0)).alias("total"))
+    size = found.agg(F.count("*").alias("documents"), *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n", "postings")))
     size.write.parquet(f"{folder}/size")
-    documents, total = spark.read.parquet(f"{folder}/size").first()
-    m = F.expr(f"10 + (90 * n * {documents}L) DIV {max(total, 1)}L").alias("m")
-    by_length = found.select(m, "doc_id", "terms", "occurrences").repartitionByRange("m", "doc_id").sortWithinPartitions("m", "doc_id")
-    kinds = "m long, docs array<long>, terms array<binary>, ends array<int>, occurrences array<int>, places array<int>"
-    by_length.mapInArrow(blocks_of_strata, kinds).write.parquet(f"{folder}/blocks")
+    documents, total, postings = spark.read.parquet(f"{folder}/size").first()
+    found = found.withColumn("m", F.expr(f"10 + (90 * n * {documents}L) DIV {max(total, 1)}L"))
+    strata = found.groupBy("m").agg(F.sum("postings").alias("held")).where(F.col("held") * COMMON_PARTS > postings)
+    common = strata.select("m", F.ceil(F.col("held") * COMMON_PARTS / postings).alias("parts"))
+    part = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("parts")), F.lit(0))
+    dealt = found.join(F.broadcast(common), "m", "left").withColumn("part", part).repartition("m", "part").sortWithinPartitions("m", "doc_id")
+    kinds = "m long, docs binary, terms binary, ends binary, occurrences binary, places binary"
+    dealt.select("m", "doc_id", "postings", "terms", "occurrences").mapInArrow(blocks_of_strata, kinds).write.parquet(f"{folder}/blocks")
+
+
+def split_terms(joined: pa.Scalar) -> pa.Array:
+    return pa.array(joined.as_py().split(b" "), pa.binary())
 
 
 class Block:
     """One block of the index, as far as it concerns the terms of the queries."""
 
     def __init__(self, row: dict[str, pa.Scalar], vocabulary: pa.Array, weights: np.ndarray):
-        self.docs = row["docs"].values.to_numpy()
-        held = pc.index_in(vocabulary, row["terms"].values)
+        self.docs = np.frombuffer(row["docs"].as_buffer(), "<i8")
+        held = pc.index_in(vocabulary, split_terms(row["terms"]))
         self.held = held.fill_null(-1).to_numpy()  # where each term of the queries is in this block
-        ends = row["ends"].values.to_numpy()
-        self.begins, self.ends = np.concatenate([[0], ends[:-1]]), ends
-        self.places = row["places"].values.to_numpy()
-        occurrences = row["occurrences"].values.to_numpy()
+        self.ends, self.places, occurrences = (np.frombuffer(row[c].as_buffer(), "<i4") for c in ("ends", "places", "occurrences"))
+        self.begins = np.concatenate([[0], self.ends[:-1]])
         distinct, which = np.unique(occurrences, return_inverse=True)
         self.impacts = impact(distinct.astype(np.int64), row["m"].as_py())[which]
         self.most = np.where(self.held >= 0, self.impacts[self.begins[self.held]], 0) * weights
@@ -205,8 +213,8 @@ def _answers(blocks: DataFrame, documents: int, items: list[tuple[int, list[byte
         total = np.zeros(len(vocabulary), np.int64)
         for batch in batches:
             for block_terms, ends in zip(batch["terms"], batch["ends"], strict=True):
-                at = pc.index_in(vocabulary, block_terms.values).fill_null(-1).to_numpy()
-                total += np.where(at >= 0, np.diff(ends.values.to_numpy(), prepend=0)[at], 0)
+                at = pc.index_in(vocabulary, split_terms(block_terms)).fill_null(-1).to_numpy()
+                total += np.where(at >= 0, np.diff(np.frombuffer(ends.as_buffer(), "<i4"), prepend=0)[at], 0)
         yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total)), pa.array(total[total > 0])], ["term", "n"])
 
     weights = np.zeros(len(vocabulary), np.int64)
@@ -222,7 +230,7 @@ def _answers(blocks: DataFrame, documents: int, items: list[tuple[int, list[byte
         docs = [np.zeros(0, np.int64)] * len(asked)
         scores = [np.zeros(0, np.int64)] * len(asked)
         least = np.ones(len(asked), np.int64)  # the score that a document needs to count
-        for batch in slices(batches, 32 << 20) if asked else ():
+        for batch in slices(batches, 16 << 20) if asked else ():
             strata = [Block({c: batch[c][i] for c in batch.schema.names}, vocabulary, weights) for i in range(batch.num_rows)]
             bounds = np.array([np.add.reduceat(x.most[joined], firsts) for x in strata])
             for at in np.argsort(-bounds.max(axis=1), kind="stable"):
@@ -246,7 +254,7 @@ def _answers(blocks: DataFrame, documents: int, items: list[tuple[int, list[byte
     order = Window.partitionBy("item").orderBy(F.desc("score"), "doc_id")
     found = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
     ids = F.array(*(F.lit(x) for x, _ in items)) if items else F.array(F.lit(None))
-    return found.select(F.get(ids, F.col("item").cast("int")).cast("long").alias("item_id"), "rank", "doc_id", "score")
+    return found.select(F.get(ids, F.col("item").cast("int")).cast("long").alias("item_id"), "rank", F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "score")
 
 
 def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,8 +28,8 @@ def expected(docs: list[tuple[int, str | None]], items: list[tuple[int, str | No
             for term in set(terms(text)) & set(counts):
                 holding = sum(term in c for _, c in known)
                 score += floor(1000 * log((2 * len(known) + 2) / (2 * holding + 1))) * (10**9 * counts[term] // (1000 * counts[term] + 8 * m))
-            scores += [(-score, doc_id)] * (score > 0)
-        rows += [(item, rank + 1, doc_id, -score) for rank, (score, doc_id) in enumerate(sorted(scores)[:count])]
+            scores += [(-score, doc_id is not None, doc_id)] * (score > 0)
+        rows += [(item, rank + 1, doc_id, -score) for rank, (score, _, doc_id) in enumerate(sorted(scores)[:count])]
     return sorted(rows)
 
 
@@ -41,8 +41,8 @@ def test_best_documents_equal_a_full_scan(spark, tmp_path, monkeypatch, few_cell
     words = ["Alpha", "beta", "été", "Ä", "b2", "x_y", "the", "the", "the", "日本", "don't"]
     texts = [" ".join(dice.choices(words, k=dice.choice([1, 2, 3, 3, 40]))) for _ in range(200)]
     texts += [None, "", " .,-", "rare word", "rare word", "beta " * 5000, *["the same"] * 60]
-    docs = list(enumerate(texts))
-    items = [(1, "the beta"), (2, None), (3, "RARE, été!"), (4, "nowhere"), (5, "Alpha alpha x 日本 Ä"), (5, "Alpha alpha x 日本 Ä"), (6, "same the word")]
+    docs = [(None, "twice rare"), *enumerate(texts)]
+    items = [(1, "the beta"), (2, None), (3, "RARE, été!"), (4, "nowhere"), (5, "Alpha alpha x 日本 Ä"), (5, "Alpha alpha x 日本 Ä"), (6, "same the word"), (7, "twice")]
     table = spark.createDataFrame([(i, t, 7, "y") for i, t in docs], "doc_id long, text string, m int, terms string").repartition(4)
     write_index(spark, table, str(tmp_path / "index"))
     found = search_index(spark, str(tmp_path / "index"), spark.createDataFrame(items, "item_id long, text string"), 4)
