@@ -51,14 +51,14 @@ def with_first_holders(pages: DataFrame, least_bytes: int) -> DataFrame:
     return found.withColumn("refers_to", F.when(holder < F.col("id"), holder)).drop("key", "holder", "common_holder")
 
 
-def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     """One WARC record with headers made anew from its content."""
     head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = head if refers_to is not None else head + payload
     # Line breaks and spaces may not stand in an address.
     target = re.sub(r"[\x00-\x20\x7f]", lambda x: f"%{ord(x[0]):02X}", url) if url else ""
     lines = [
-        "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {date}",
+        "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>", f"WARC-Date: {date}",
         *([f"WARC-Target-URI: {target}"] if target else []), f"WARC-Payload-Digest: sha256:{digest}",
         f"WARC-Block-Digest: sha256:{hashlib.sha256(block).hexdigest()}", "Content-Type: application/http; msgtype=response",
         *([f"WARC-Profile: {REVISIT}", f"WARC-Refers-To: <urn:page:{refers_to}>"] if refers_to is not None else []),
@@ -80,7 +80,8 @@ def write_archives(
     """Write one record per row of ``pages`` (id, url, payload) to WARC files in ``folder``, with a manifest beside them.
 
     ``payload`` is binary; a null one is empty, and a null url is left out. Payloads shorter than ``least_bytes`` are stored
-    as often as they occur. Rows with equal ids are all written; the copies of one id never refer to each other. Files
+    as often as they occur. Rows with equal ids are all written; the copies of one id never refer to each other, and rows
+    without an id refer to none. Files
     end with the record that takes them to ``file_bytes`` or beyond. An empty table gives a manifest without files. The
     folder must be one that the workers can open: a mounted path or an address that pyarrow knows.
     """
@@ -89,16 +90,17 @@ def write_archives(
     attempt = f"{folder}/_writing-{uuid.uuid4().hex}"
     named.select("id", "digest", "size").write.parquet(f"{attempt}/_digests")
     holders = with_first_holders(spark.read.parquet(f"{attempt}/_digests"), least_bytes).where("refers_to IS NOT NULL")
-    holders = holders.select(F.col("id").alias("own"), F.col("digest").alias("same"), "refers_to").distinct()
+    holders = holders.select("id", "digest", "refers_to").distinct()
     points = sample_split_points(pages, [F.col("id")], ranges or default_buckets(pages))
-    found = named.join(holders, (F.col("id") == F.col("own")) & (F.col("digest") == F.col("same")), "left").drop("own", "same", "size")
+    # What a record refers to travels as a row of its own just before it, so payloads are shuffled only once.
+    found = holders.unionByName(named.drop("size"), allowMissingColumns=True)
     dealt = with_range_bucket(found, [F.col("id")], points, "range").repartitionById(len(points) + 1, "range")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Write the sorted rows of a task and give a row for each file."""
         files, base = fs.FileSystem.from_uri(attempt)
         files.create_dir(base, recursive=True)
-        out, done, current, roll = None, [], None, 0
+        out, done, current, roll, known = None, [], None, 0, (None, None, None)
 
         def close() -> None:
             out.close()
@@ -106,13 +108,17 @@ def write_archives(
 
         for batch in slices(batches):
             for place, page_id, url, data, digest, refers_to in zip(*(batch[c] for c in ("range", "id", "url", "payload", "digest", "refers_to")), strict=True):
+                if refers_to.is_valid:
+                    known = (page_id, digest, refers_to.as_py())
+                    continue
                 if out and (place.as_py() != current or size >= file_bytes):
                     close()
                     out, roll = None, roll + 1 if place.as_py() == current else 0
                 if not out:
                     current, temporary, records, size = place.as_py(), f"{uuid.uuid4().hex}.warc.gz", 0, 0
                     out = files.open_output_stream(f"{base}/{temporary}", compression=None)
-                member = gzip_member(record(page_id.as_py(), url.as_py(), data.as_py(), digest.as_py(), refers_to.as_py(), date))
+                holder = known[2] if known[:2] == (page_id, digest) else None
+                member = gzip_member(record(page_id.as_py(), url.as_py(), data.as_py(), digest.as_py(), holder, date))
                 out.write(member)
                 records, size = records + 1, size + len(member)
         if out:
@@ -132,7 +138,7 @@ def write_archives(
             yield batch
 
     kinds = "file string, written string, records long, bytes long"
-    dealt.sortWithinPartitions("range", "id", "digest").mapInArrow(write, kinds).write.parquet(f"{attempt}/_files")
+    dealt.sortWithinPartitions("range", "id", "digest", F.col("refers_to").asc_nulls_last()).mapInArrow(write, kinds).write.parquet(f"{attempt}/_files")
     reported = spark.read.parquet(f"{attempt}/_files")
     reported.mapInPandas(commit, kinds).select("file", "records", "bytes").write.parquet(f"{folder}/manifest")
 
@@ -185,7 +191,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                     digest, stored = headers["WARC-Payload-Digest"].removeprefix("sha256:"), headers["WARC-Type"] == "response"
                     if stored and hashlib.sha256(payload).hexdigest() != digest:
                         raise ValueError(f"{name}: the payload of {headers['WARC-Record-ID']} is damaged")
-                    ids = [int(headers[x][10:-1]) if x in headers else None for x in ("WARC-Record-ID", "WARC-Refers-To")]
+                    ids = [int(number) if (number := headers.get(x, "")[10:-1]) else None for x in ("WARC-Record-ID", "WARC-Refers-To")]
                     size = int(re.search(rb"Content-Length: (\d+)", head)[1])
                     rows.append((ids[0], headers.get("WARC-Target-URI"), headers["WARC-Type"], ids[1], digest, size, payload if stored else None))
                     held += len(block)

@@ -13,7 +13,7 @@ LONG = b"<p>said again and again</p>" * 10
 PAGES = [
     (5, "http://a.example/1", LONG), (3, None, LONG), (9, "http://a.example/with space\r\nX: y", LONG), (4, "", b"short"), (6, "u", b"short"),
     (7, "u", None), (8, "u", b""), (10, "u", b"\r\n\r\nWARC/1.1\r\n\r\n" * 9), (11, "ü", bytes(range(256)) * 40_000), (12, "u", b"x" * 100), (13, "u", b"x" * 100),
-    (14, "u", b"x" * 99), (15, "u", b"x" * 99), (16, "u", b"twice" * 30), (16, "u", b"twice" * 30),
+    (14, "u", b"x" * 99), (15, "u", b"x" * 99), (16, "u", b"twice" * 30), (16, "u", b"twice" * 30), (None, "u", b"no id"),
 ]
 
 
@@ -28,12 +28,12 @@ def files(folder) -> dict[str, bytes]:
 
 def test_pages_come_back_with_repeats_stored_once(spark, pages, tmp_path):
     write_archives(spark, pages, str(tmp_path / "w"), file_bytes=2000, ranges=3)
-    found = sorted(read_archives(spark, str(tmp_path / "w")).collect(), key=lambda r: r.id)
+    found = sorted(read_archives(spark, str(tmp_path / "w")).collect(), key=lambda r: r.id or 0)
     first = {}
-    for page_id, _, payload in sorted(PAGES, key=lambda x: x[0]):
+    for page_id, _, payload in sorted(PAGES, key=lambda x: x[0] or 0):
         first.setdefault(payload or b"", page_id)
     assert len(found) == len(PAGES)
-    for row, (page_id, url, payload) in zip(found, sorted(PAGES, key=lambda x: x[0]), strict=True):
+    for row, (page_id, url, payload) in zip(found, sorted(PAGES, key=lambda x: x[0] or 0), strict=True):
         payload = payload or b""
         again = len(payload) >= 100 and first[payload] != page_id
         assert (row.id, row.payload_bytes, row.payload_digest) == (page_id, len(payload), hashlib.sha256(payload).hexdigest())
