@@ -171,7 +171,7 @@ def keyed_turns(turns: DataFrame) -> DataFrame:
     role, text = text_or_empty("role"), text_or_empty("text")
     mark = F.unhex(F.md5(F.concat(F.char_length(role).cast("string"), F.lit(":"), role, text))).alias("mark")
     turn = F.coalesce("turn", F.lit(0)).cast("long").alias("turn")
-    return turns.select("conv_id", F.col("turn").isNotNull().alias("timed"), turn, role.alias("role"), text.alias("text"), mark)
+    return turns.where("conv_id IS NOT NULL").select("conv_id", F.col("turn").isNotNull().alias("timed"), turn, role.alias("role"), text.alias("text"), mark)
 
 
 def turn_ranges(spark: SparkSession, keyed: DataFrame, folder: str, ranges: int | None = None) -> tuple[DataFrame, DataFrame]:
@@ -247,7 +247,7 @@ def repair_conversations(spark: SparkSession, turns: DataFrame, ranges: int | No
 
     Takes ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. Turns are taken by ``turn``, nulls first;
     rows of one turn by role, then by a hash of role and text, copies next to each other. A null text is blank, a null role
-    is none of the known ones. An empty table gives empty results. ``ranges`` sets into how many ranges the turns are cut;
+    is none of the known ones, and turns without a conversation are left out. An empty table gives empty results. ``ranges`` sets into how many ranges the turns are cut;
     Spark chooses if it is not given.
 
     Returns two tables. One row per conversation: ``conv_id``, ``gaps`` (turn numbers missing between the first and the
@@ -320,7 +320,7 @@ def conversation_hashes(repaired: DataFrame) -> DataFrame:
 def conversation_report(spark: SparkSession, turns: DataFrame, conversations: DataFrame, ranges: int | None = None) -> DataFrame:
     """Faults, edits and the hash of the repaired text for every ``conv_id`` of ``conversations``, with or without turns."""
     report, repaired = repair_conversations(spark, turns, ranges)
-    found = conversations.select("conv_id").distinct().join(report, "conv_id", "left").join(conversation_hashes(repaired), "conv_id", "left")
+    found = conversations.select("conv_id").where("conv_id IS NOT NULL").distinct().join(report, "conv_id", "left").join(conversation_hashes(repaired), "conv_id", "left")
     counts = [c for c in report.columns if c not in ("conv_id", "audit")]
     return found.select(
         "conv_id", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts), F.coalesce("audit", F.lit("")).alias("audit"),

@@ -66,7 +66,7 @@ def made_up(seed: int) -> dict[int, list[tuple]]:
 
 def test_repairs_equal_a_search_over_all_edits(spark):
     made = made_up(1)
-    rows = [(i, *x, 5, "x") for i, some in made.items() for x in some]
+    rows = [(i, *x, 5, "x") for i, some in made.items() for x in some] + [(None, 1, "user", "Lost.", 5, "x")]
     random.Random(2).shuffle(rows)
     turns = spark.createDataFrame(rows, COLUMNS).repartition(5)
     ids = spark.createDataFrame([(i,) for i in [*made, 999]], "conv_id long")
