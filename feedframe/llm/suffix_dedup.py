@@ -1,7 +1,7 @@
 """Removal of passages that repeat anywhere in a corpus, found with suffix arrays.
 
 A window is a string of ``length`` bytes. In each window the ``GRAM`` bytes with the smallest hash are its anchor, so
-equal windows have equal anchors and meet in the shard of that anchor. Neighbouring windows with one anchor form a
+equal windows have equal anchors and meet in the shard of that anchor. Neighbouring windows with equal anchors form a
 context. Three kinds of anchor are told apart by counting:
 
 - anchors that occur once: none of their windows repeats;
@@ -29,7 +29,7 @@ from feedframe.session import read_table, work_dir
 #: Bytes of an anchor.
 GRAM = 64
 #: Bytes of contexts in one shard's suffix array.
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 20
 #: Window starts handled at once, so that very long texts need little memory; places in a piece fit in 20 bits.
 PIECE = 1 << 19
 
@@ -46,8 +46,9 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
     return hashes * np.uint64(0xBF58476D1CE4E5B9)
 
 
-def contexts(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """First window, number of windows and anchor hash of each context of a text, piece by piece."""
+def contexts(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """First window, number of windows, anchor hash of each context of a text, and whether its anchor occurs in it more
+    than once, so that its own windows may repeat; piece by piece."""
     for first in range(0, len(text) - length + 1, PIECE):
         hashes = gram_hashes(np.frombuffer(text, np.uint8)[first : first + PIECE + length - 1])
         places = np.arange(len(hashes), dtype=np.uint64)  # of equal hashes the first counts as smallest
@@ -58,36 +59,39 @@ def contexts(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray,
             width *= 2
         if width < grams:
             least = np.minimum(least[: len(least) - (grams - width)], least[grams - width :])
-        starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-        anchors = (least[starts] & np.uint64(0xFFFFF)).astype(np.int64)
-        yield first + starts, np.diff(np.append(starts, len(least))), hashes[anchors].view(np.int64)
+        anchors = hashes[(least & np.uint64(0xFFFFF)).astype(np.int32)]
+        same = anchors[1:] == anchors[:-1]
+        starts = np.flatnonzero(np.concatenate([[True], ~same]))
+        moved = np.concatenate([[False], same & (least[1:] != least[:-1])])
+        yield first + starts, np.diff(np.append(starts, len(least))), anchors[starts].view(np.int64), np.logical_or.reduceat(moved, starts)
 
 
 def corpus_contexts(texts: DataFrame, length: int) -> DataFrame:
-    """All contexts of the corpus: doc, first, windows, anchor and the hash of the context's bytes."""
+    """All contexts of the corpus: doc, first, windows, anchor, the hash of the context's bytes, and whether it holds its
+    anchor again."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh3_64_intdigest
         for batch in slices(batches, 4 << 20):
-            rows: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] * 5]
+            rows: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] * 5 + [np.zeros(0, bool)]]
             for doc, text in zip(batch["doc"].to_pylist(), batch["text"], strict=True):
                 data = text.as_buffer().to_pybytes()
-                for first, windows, anchor in contexts(data, length):
+                for first, windows, anchor, again in contexts(data, length):
                     ends = (first + windows + length - 1).tolist()
                     content = [digest(data[a:b]) for a, b in zip(first.tolist(), ends, strict=True)]
-                    rows.append([np.full(len(first), doc), first, windows, anchor, np.array(content, np.uint64).view(np.int64)])
+                    rows.append([np.full(len(first), doc), first, windows, anchor, np.array(content, np.uint64).view(np.int64), again])
             columns = [pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc", "first", "windows", "anchor", "content"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc", "first", "windows", "anchor", "content", "again"])
 
-    return texts.mapInArrow(find, "doc long, first long, windows long, anchor long, content long")
+    return texts.mapInArrow(find, "doc long, first long, windows long, anchor long, content long, again boolean")
 
 
 def repeated_windows(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Which positions of the joined texts start a window that occurs twice; also the texts' bytes, begins and windows
     in sorted order."""
     data = np.frombuffer(b"".join(texts), np.uint8)
-    sizes = np.array([len(x) for x in texts], np.int64)
-    stops = np.cumsum(sizes)
+    sizes = np.array([len(x) for x in texts], np.int32)
+    stops = np.cumsum(sizes, dtype=np.int32)
     ends = np.repeat(stops, sizes)
     order = suffix_array(data, ends, int(sizes.max(initial=0)))
     shared = common_prefixes(data, stops - sizes, ends, order, length) >= length
@@ -126,8 +130,8 @@ def repeated_spans(spark: SparkSession, texts: DataFrame, length: int, shard_byt
     folder = work_dir(spark, "suffixes")
     corpus_contexts(texts, length).write.parquet(f"{folder}/contexts")
     found = spark.read.parquet(f"{folder}/contexts")
-    kinds = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("a"), F.max("content").alias("b"))
-    kinds = kinds.where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("mixed"))
+    kinds = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("a"), F.max("content").alias("b"), F.max("again").alias("again"))
+    kinds = kinds.where("n > 1 OR again").select("anchor", (F.col("again") | (F.col("a") != F.col("b"))).alias("mixed"))
     # Read back from a table, the join does not share the aggregate's partitions, so Spark can split a very common anchor.
     kinds.write.parquet(f"{folder}/kinds")
     found.join(spark.read.parquet(f"{folder}/kinds"), "anchor").write.parquet(f"{folder}/repeated")
@@ -202,10 +206,11 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 200, shar
             rows.append((b"".join([*kept, data[at:]]), removed, runs))
         return pd.DataFrame(rows, columns=["kept", "removed", "spans"])
 
-    joined = docs.withColumn("doc", doc).join(by_doc, "doc", "left")
-    data = F.encode(text_or_empty("text"), "UTF-8")
+    # The columns of the documents travel in a struct, so that none of them clashes with those used here.
+    joined = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), doc).join(by_doc, "doc", "left")
+    data = F.encode(F.coalesce(F.col("row.text").cast("string"), F.lit("")), "UTF-8")
     return joined.withColumn("_cut", cut(data, F.col("_found"))).select(
-        *(F.col(f"`{c}`") for c in docs.columns), F.col("_cut.kept").alias("_kept"), F.octet_length(data).cast("long").alias("_bytes"),
+        *(F.col(f"row.`{c}`") for c in docs.columns), F.col("_cut.kept").alias("_kept"), F.octet_length(data).cast("long").alias("_bytes"),
         F.col("_cut.removed").alias("_removed"), F.col("_cut.spans").alias("_spans"),
     )
 
@@ -222,7 +227,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, length: int = 200) ->
     cut = cut.withColumn("text", text)
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.when(F.col("_removed") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars")))
-    return cut.select(*docs.columns)
+    return cut.select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def corpus_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,13 +1,16 @@
 """Suffix arrays in numpy: Larsson-Sadakane refinement, Kasai common prefixes and merging by binary search.
 
 A text here is many strings laid end to end in one byte array; ``ends`` gives for every position the end of its
-string, and no comparison looks past it.
+string, and no comparison looks past it. Positions fit in 32 bits.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
+#: Positions of a string that are compared one after the other.
+STRETCH = 2000
+
 
 def suffix_array(data: np.ndarray, ends: np.ndarray, depth: int) -> np.ndarray:
     """Positions in the order of their suffixes, compared up to ``depth`` bytes at least.
@@ -18,22 +21,24 @@ def suffix_array(data: np.ndarray, ends: np.ndarray, depth: int) -> np.ndarray:
     """
     n = len(data)
     if not n:
-        return np.zeros(0, np.int64)
-    padded = np.concatenate([data, np.zeros(8, np.uint8)]).astype(np.uint64) + np.uint64(1)  # 0: past the end
+        return np.zeros(0, np.int32)
+    padded = np.concatenate([data, np.zeros(8, np.uint8)]).astype(np.uint16) + np.uint16(1)  # 0: past the end
     key = np.zeros(n, np.uint64)
-    at = np.arange(n)
+    at = np.arange(n, dtype=np.int32)
     for i in range(7):  # seven symbols of nine bits
-        key = key << np.uint64(9) | np.where(at + i < ends, padded[i : n + i], 0).astype(np.uint64)
-    order = np.argsort(key, kind="stable")
+        key <<= np.uint64(9)
+        key |= np.where(at + i < ends, padded[i : n + i], np.uint16(0))
+    order = np.argsort(key, kind="stable").astype(np.int32)
     sorted_key = key[order]
-    starts = np.flatnonzero(np.concatenate([[True], sorted_key[1:] != sorted_key[:-1]]))
-    rank = np.empty(n + 1, np.int64)  # the last entry stands for the empty suffix
+    starts = np.flatnonzero(np.concatenate([[True], sorted_key[1:] != sorted_key[:-1]])).astype(np.int32)
+    del key, sorted_key, padded, at
+    rank = np.empty(n + 1, np.int32)  # the last entry stands for the empty suffix
     rank[n] = -1
     rank[order] = np.repeat(starts, np.diff(np.append(starts, n)))
     width = 7
     # Open groups as slots of the order; a group of one is in its final place.
     sizes = np.diff(np.append(starts, n))
-    slots = np.flatnonzero(np.repeat(sizes > 1, sizes))
+    slots = np.flatnonzero(np.repeat(sizes > 1, sizes)).astype(np.int32)
     while len(slots) and width < depth:
         suffixes = order[slots]
         after = suffixes + width
@@ -55,13 +60,15 @@ def common_prefixes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, orde
     """Common prefix of each suffix in ``order`` with the one before it, at most ``most`` bytes.
 
     Kasai's rule: the next suffix of the same string shares at least one byte less with its own neighbour. All
-    strings, given by the sorted positions ``begins``, advance side by side.
+    strings, given by the sorted positions ``begins``, advance side by side; a long string does so in several stretches.
     """
     n = len(order)
-    previous = np.full(n, -1, np.int64)
+    previous = np.full(n, -1, np.int32)
     previous[order[1:]] = order[:-1]
-    shared = np.zeros(n, np.int64)
-    at = begins.copy()
+    shared = np.zeros(n, np.int32)
+    stretches = -(-(ends[begins] - begins) // STRETCH) if n else begins
+    at = np.repeat(begins, stretches) + STRETCH * (np.arange(stretches.sum()) - np.repeat(np.cumsum(stretches) - stretches, stretches))
+    last = np.minimum(at + STRETCH, ends[at]) if n else at
     length = np.zeros(len(at), np.int64)
     while len(at):
         other = previous[at]
@@ -77,8 +84,8 @@ def common_prefixes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, orde
         shared[at] = length
         length = np.maximum(length - 1, 0)
         at = at + 1
-        going = at < ends[at - 1]
-        at, length = at[going], length[going]
+        going = at < last
+        at, length, last = at[going], length[going], last[going]
     return shared[order]
 
 

@@ -95,7 +95,7 @@ def test_byte_bpe_matches_the_tokenizer_and_decodes(spark, odd_docs, byte_tokeni
 @pytest.mark.parametrize("shard_bytes", [2 << 20, 2000])
 def test_repeated_bytes_go(spark, shard_bytes):
     passages = [words(n) for n in (20, 40, 90)]
-    texts = ["", None, "ab" * 200, "x" * 99] + [f"{words(9)}{R.choice(passages)[R.randrange(30):]}{words(9)}" for _ in range(30)]
+    texts = ["", None, "ab" * 200, "x" * 99, "z" * 5000, "once a line\n" * 9 + words(60)] + [f"{words(9)}{R.choice(passages)[R.randrange(30):]}{words(9)}" for _ in range(30)]
     data = [(t or "").encode() for t in texts]
     seen = Counter(d[i : i + 100] for d in data for i in range(len(d) - 99))
     found = suffix_dedup.remove_repeats(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 100, shard_bytes)
@@ -106,6 +106,12 @@ def test_repeated_bytes_go(spark, shard_bytes):
         assert row._removed == len(gone)
 
 
+def test_repeats_go_whatever_other_columns_are_called(spark):
+    rows = [(i, "q" * n, "kept", 7, n) for i, n in enumerate((1_000_000, 250, 10))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, doc string, `a.b` int, n_chars int")
+    assert sorted(map(tuple, suffix_dedup.without_repeats(spark, docs).collect())) == [(0, "", "kept", 7, 0), (1, "", "kept", 7, 0), (2, "q" * 10, "kept", 7, 10)]
+
+
 @pytest.mark.parametrize("tree_size", [4096, 3])
 def test_near_fingerprints_link(spark, tree_size):
     base = [R.getrandbits(64) for _ in range(12)]
