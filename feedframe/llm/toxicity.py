@@ -130,7 +130,7 @@ class TextCnn:
 class TextScorer:
     """Scores texts, keeping the embeddings of words already met, up to ``limit`` of them."""
 
-    def __init__(self, model: TextCnn, limit: int = 500_000):
+    def __init__(self, model: TextCnn, limit: int = 150_000):
         self.model, self.limit = model, limit
         self.numbers: dict[str, int] = {}
         self.vectors = np.zeros((1024, SIZE), "f4")
