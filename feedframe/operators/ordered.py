@@ -284,29 +284,3 @@ def ntile_of(position: Column, group_rows: Column, n: int) -> Column:
         .otherwise(rem + F.floor((position - 1 - big) / F.greatest(size, F.lit(1))) + 1)
         .cast("int")
     )
-
-
-def neighbour_values(
-    df: DataFrame, by: Sequence[str], position: str, value: str, offsets: Mapping[str, int]
-) -> DataFrame:
-    """Add the ``value`` found at position ``p + k`` of the same group, for each ``name -> k`` in ``offsets``.
-
-    ``k = -2`` is a lag of two rows, ``k = 2`` a lead of two; a missing neighbour gives NULL. ``position`` must be
-    a unique 1-based position within the group (from :func:`running_aggregate`). Each neighbour is an equi-join
-    on (group, position), keys that spread evenly even for a hot group. Every join reads ``df`` again, so write an
-    expensive ``df`` out first and pass the written table.
-    """
-    base = df.withColumn("__nk", group_key(by))
-    out = base
-    for name, k in offsets.items():
-        other = base.select(
-            F.col("__nk").alias(f"__nk_{name}"),
-            (F.col(position) - k).alias(f"__np_{name}"),
-            F.col(value).alias(name),
-        )
-        out = out.join(
-            other,
-            (F.col("__nk") == F.col(f"__nk_{name}")) & (F.col(position) == F.col(f"__np_{name}")),
-            "left",
-        ).drop(f"__nk_{name}", f"__np_{name}")
-    return out.drop("__nk")

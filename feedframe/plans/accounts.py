@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedframe.operators.columns import drop_zero_columns, shift_months
-from feedframe.operators.ordered import running_aggregate
+from feedframe.operators.neighbours import with_last_values, with_neighbours
+from feedframe.operators.ordered import default_buckets, running_aggregate, sample_split_points
 from feedframe.operators.tables import cross_join, delete_where, insert_rows, lookup_join, new_keys_only, upsert
 from feedframe.session import read_table, work_dir
 
@@ -66,30 +67,27 @@ def account_upsert_then_delete(spark: SparkSession, tables_dir: str) -> DataFram
 def account_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of every account with the period in which it was valid; changes without an account are set aside.
 
-    A NULL in a change keeps the value before it. That value is found by number: running counts say how many values an
-    account had up to each version, and the version joins the last of them. No account is a group in one task.
+    A NULL in a change keeps the value before it. No account is a group in one task, and no table is joined to itself.
     """
     root = work_dir(spark, "account-history")
     changes = read_table(spark, tables_dir, "account_changes")
     changes.where("acct_id IS NULL").write.parquet(f"{root}/set-aside")
     first = read_table(spark, tables_dir, "accounts").selectExpr(
-        "acct_id", "CAST(NULL AS timestamp_ntz) AS valid_from", "CAST(NULL AS bigint) AS change_id", "status", "credit_limit", "1 AS is_first"
+        "acct_id", "CAST(NULL AS timestamp_ntz) AS valid_from", "CAST(NULL AS bigint) AS change_id", "status", "credit_limit", "0 AS is_change"
     )
-    later = changes.where("acct_id IS NOT NULL").selectExpr("acct_id", "changed_at", "change_id", "status", "credit_limit", "0")
-    counts = {f"{c}_no": F.col(c).isNotNull().cast("int") for c in UPDATED_COLUMNS} | {"firsts": F.col("is_first")}
-    order = [F.col("valid_from"), F.col("change_id")]
-    running_aggregate(first.union(later), ["acct_id"], order, counts, count_as="row_num").withColumn(
-        "version", F.col("row_num") - F.col("firsts")
-    ).write.parquet(f"{root}/numbered")
-    numbered = spark.read.parquet(f"{root}/numbered")
-    history = numbered.drop(*UPDATED_COLUMNS)
-    for c in UPDATED_COLUMNS:
-        values = numbered.where(F.col(c).isNotNull()).select("acct_id", f"{c}_no", c)
-        history = history.join(values, ["acct_id", f"{c}_no"], "left")
-    following = numbered.select("acct_id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"), F.lit(False).alias("is_last"))
-    history = history.join(following, ["acct_id", "version"], "left").withColumn("is_current", F.coalesce("is_last", F.lit(True)))
-    history.select("acct_id", "version", *UPDATED_COLUMNS, "valid_from", "valid_to", "is_current").write.parquet(f"{root}/history")
-    return spark.read.parquet(f"{root}/history")
+    later = changes.where("acct_id IS NOT NULL").selectExpr("acct_id", "changed_at", "change_id", "status", "credit_limit", "1")
+    versions, by, order = first.union(later), ["acct_id"], ["valid_from", "change_id"]
+    points = sample_split_points(versions, [F.col(c) for c in by + order], default_buckets(versions))
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{root}/{name}")
+        return spark.read.parquet(f"{root}/{name}")
+
+    numbered = stored(running_aggregate(versions, by, order, {"version": "is_change"}, split_points=points), "numbered")
+    valued = stored(with_last_values(numbered, by, order, {f"{c}_now": c for c in UPDATED_COLUMNS}, split_points=points), "valued")
+    history = with_neighbours(valued, by, order, {"valid_to": ("valid_from", 1), "next": ("version", 1)}, split_points=points)
+    values = (F.col(f"{c}_now").alias(c) for c in UPDATED_COLUMNS)
+    return stored(history.select("acct_id", "version", *values, "valid_from", "valid_to", F.isnull("next").alias("is_current")), "history")
 
 
 def company_sector_flags(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedframe.operators.columns import recode
+from feedframe.operators.neighbours import with_neighbours
 from feedframe.operators.ordered import (
     default_buckets,
-    neighbour_values,
     ntile_of,
     running_aggregate,
     sample_split_points,
@@ -34,12 +34,11 @@ def salary_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Split points come from the plain scan, so sampling does not re-run the ranking shuffles.
     points = sample_split_points(staff, [F.col("department"), *order], default_buckets(staff))
     pos = running_aggregate(ranked, ["department"], order, count_as="row_num", totals=True, split_points=points)
-    # Both neighbour joins read the positioned rows: write them once so the ranking is not recomputed per join.
+    # The neighbours' edge rows are read apart: write the positioned rows once so the ranking is not recomputed.
     staged = work_dir(spark, "salary-windows")
     pos.write.parquet(staged)
-    near = neighbour_values(
-        spark.read.parquet(staged), ["department"], "row_num", "salary", {"lag_salary": -2, "lead_salary": 2}
-    )
+    neighbours = {"lag_salary": ("salary", -2), "lead_salary": ("salary", 2)}
+    near = with_neighbours(spark.read.parquet(staged), ["department"], ["salary", "staff_id"], neighbours, split_points=points)
     return near.select(
         "staff_id", "department", "salary",
         F.col("row_num").cast("int").alias("row_num"),

@@ -66,8 +66,6 @@ def test_group_first_and_small_windows(spark, scratch):
     assert dense == {3: 1, 1: 2, 2: 2, 4: 1}
     lag = {r.id: r.lag_marks for r in with_lag(marks, "marks", ["stream"], ["marks", "id"], 1).collect()}
     lead = {r.id: r.lead_marks for r in with_lead(marks, "marks", ["stream"], ["marks", "id"], 2).collect()}
-    staged = with_lag(marks, "marks", ["stream"], ["marks", "id"], 1, stage=os.path.join(scratch, "pos"))
-    assert {r.id: r.lag_marks for r in staged.collect()} == lag
     assert lag == {3: None, 1: 70, 2: 90, 4: None} and lead == {3: 90, 1: None, 2: None, 4: None}
 
 

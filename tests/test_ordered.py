@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from feedframe.operators.ordered import neighbour_values, ntile_of, running_aggregate, value_ranks
+from feedframe.operators.neighbours import with_last_values, with_neighbours
+from feedframe.operators.ordered import ntile_of, running_aggregate, value_ranks
 
 
 def _rows(n=600, seed=3):
@@ -69,10 +71,8 @@ def test_value_ranks_match_window(spark):
 def test_ntile_and_neighbours(spark):
     df = _df(spark)
     pos = running_aggregate(df, ["g"], ["o", "id"], count_as="pos", totals=True, buckets=6)
-    got = neighbour_values(
-        pos.withColumn("tile", ntile_of(F.col("pos"), F.col("pos_total"), 3)),
-        ["g"], "pos", "o", {"lag2": -2, "lead2": 2},
-    )
+    tiled = pos.withColumn("tile", ntile_of(F.col("pos"), F.col("pos_total"), 3))
+    got = with_neighbours(tiled, ["g"], ["o", "id"], {"lag2": ("o", -2), "lead2": ("o", 2)}, buckets=6)
     w = Window.partitionBy("g").orderBy(F.col("o").asc_nulls_first(), "id")
     exp = df.select(
         "id", F.ntile(3).over(w).alias("tile"), F.lag("o", 2).over(w).alias("lag2"),
@@ -83,6 +83,22 @@ def test_ntile_and_neighbours(spark):
     assert a == b
 
 
+@pytest.mark.parametrize("buckets", [1, 2, 7, 100, 400])
+def test_values_cross_buckets_of_any_size(spark, buckets):
+    df = _df(spark)
+    w = Window.partitionBy("g").orderBy(F.col("o").asc_nulls_first(), "id")
+    names = {"lag1": ("v", -1), "lag5": ("id", -5), "lead3": ("o", 3)}
+    got = with_neighbours(df, ["g"], ["o", "id"], names, buckets=buckets)
+    exp = df.select("*", F.lag("v", 1).over(w).alias("lag1"), F.lag("id", 5).over(w).alias("lag5"), F.lead("o", 3).over(w).alias("lead3"))
+    assert got.columns == exp.columns and sorted(got.collect(), key=lambda r: r.id) == sorted(exp.collect(), key=lambda r: r.id)
+    rare = df.withColumn("rare", F.when(F.col("id") % 37 == 0, F.col("id"))).withColumn("never", F.lit(None).cast("string"))
+    values = {"last_v": "v", "last_rare": "rare", "last_never": "never", "last_o": "o"}
+    got = with_last_values(rare, ["g"], ["o", "id"], values, buckets=buckets)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    exp = rare.select("*", *(F.last(c, ignorenulls=True).over(upto).alias(n) for n, c in values.items()))
+    assert got.columns == exp.columns and sorted(got.collect(), key=lambda r: r.id) == sorted(exp.collect(), key=lambda r: r.id)
+
+
 def test_many_buckets_use_the_binary_search_and_still_match(spark):
     df = _df(spark)
     got = running_aggregate(df, ["g"], ["o", "id"], {"run": "v"}, count_as="pos", buckets=300)

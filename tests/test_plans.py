@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from feedframe.plans import check_runs, ledger_loads, ledger_steps, print_feeds, quotes, staff
+from feedframe.plans import check_runs, events, ledger_loads, ledger_steps, messages, print_feeds, quotes, staff
 
 
 def _plan(df) -> str:
@@ -61,6 +61,11 @@ def test_record_types_come_from_one_filter_each(spark, sf_dir):
     assert plan.count("Scan parquet") == 1 and "Exchange" not in plan
 
 
-def test_salary_windows_join_a_written_table(spark, sf_dir):
-    plan = _plan(staff.salary_windows(spark, sf_dir))
-    assert "Window" not in plan and plan.count("Scan parquet") <= 3
+NEIGHBOUR_JOBS = [staff.salary_windows, events.repeated_error_alerts, messages.print_events_with_feed_status]
+
+
+@pytest.mark.parametrize("job", NEIGHBOUR_JOBS, ids=[j.__name__ for j in NEIGHBOUR_JOBS])
+def test_neighbours_need_no_join_and_no_whole_group(spark, sf_dir, job):
+    plan = _plan(job(spark, sf_dir))
+    assert "Join" not in plan and "EvalPython" not in plan
+    assert all("__b" in spec for spec in re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan) if "k0" in spec)
