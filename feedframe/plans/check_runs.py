@@ -86,15 +86,20 @@ def status_reports(landed: DataFrame) -> DataFrame:
     return stamped.select(*PARTITION_KEYS, "message")
 
 
-def check_status_report(spark: SparkSession, tables_dir: str, occ_id: int = 1) -> DataFrame:
-    """Land runs, read back one occ_id's folders, stamp each row with its partition's report, append as text."""
+def check_status_report(spark: SparkSession, tables_dir: str, occ_id: int = 1, outbound: str | None = None) -> DataFrame:
+    """Land runs, read back one occ_id's folders, stamp each row with its partition's report, append as text.
+
+    The reports of this run are returned; they are stored once, and the text files are written from there. With ``outbound``
+    a rerun adds its files to those already in that folder; a fresh folder is used without it.
+    """
     root = work_dir(spark, "check-status")
     landed_path = land_runs(read_table(spark, tables_dir, "check_runs"), f"{root}/landing")
     landed = read_partitioned(
         spark, landed_path, AVRO, where=f"occ_id = {int(occ_id)}", schema=RUN_SCHEMA
     )
-    reports = status_reports(landed)
-    write_partitioned_text(reports, f"{root}/outbound", PARTITION_KEYS, col="message", mode="append")
+    status_reports(landed).write.parquet(f"{root}/reports")
+    reports = spark.read.parquet(f"{root}/reports")
+    write_partitioned_text(reports, outbound or f"{root}/outbound", PARTITION_KEYS, col="message", mode="append")
     return reports
 
 

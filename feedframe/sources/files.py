@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from feedframe.functions.columns import is_json_object
+
 # Spark ships Avro as an external module; where the short name is not registered the class name still loads it.
 AVRO = "avro"
 AVRO_CLASS = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -92,11 +94,8 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str | None =
 
 
 def json_strings_to_table(df: DataFrame, col: str, schema: StructType | str, keep: Iterable[str] = ()) -> DataFrame:
-    """Parse a column of JSON documents with a schema; unparseable documents give NULL in ``doc``.
-
-    Use :func:`feedframe.functions.columns.schema_of_sample` to get a schema from one sample document.
-    """
-    return df.select(*keep, F.from_json(F.col(col), schema, {"mode": "PERMISSIVE"}).alias("doc"))
+    """Parse a column of JSON documents with a schema; text that is not as a whole one valid JSON object gives NULL in ``doc``."""
+    return df.select(*keep, F.when(is_json_object(col), F.from_json(F.col(col), schema)).alias("doc"))
 
 
 def read_avro(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

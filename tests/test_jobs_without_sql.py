@@ -213,3 +213,29 @@ def test_parsed_packages_one_row_per_package(spark, tables_dir):
             expected[(doc_id, p.get("package_id"))] += 1
     got = Counter((r.doc_id, r.package_id) for r in PK.parse_package_json_strings(spark, tables_dir).collect())
     assert got == expected
+
+
+def test_results_of_the_wrong_kind_are_null_in_their_column_only(spark, scratch):
+    # Made-up result documents.
+    bodies = [
+        '{"results": [{"a": 1, "b": "2", "c": "x", "d": "{\\"id\\": 5}"}, {"a": 2.5, "b": 3, "c": "", "d": {"id": "7"}}]}',
+        '{"results": ["text", {"a": 4, "d": {"id": 1e2}}, {"a": 5, "d": {"id": "NaN"}}, null]}', '{"results": {"a": 1}}', '{"results": []} x',
+    ]
+    spark.createDataFrame([(i, "f", b) for i, b in enumerate(bodies)], "doc_id long, file_name string, body string").write.parquet(f"{scratch}/result_docs.parquet")
+    found = sorted(map(tuple, PK.flatten_result_docs(spark, scratch).collect()), key=lambda r: (r[0], r[1] or 0))
+    assert found == [
+        (0, None, 3, "", None), (0, 1, None, "x", None), (1, None, None, None, None), (1, None, None, None, None), (1, 4, None, None, 100.0),
+        (1, 5, None, None, None), (2, None, None, None, None),
+    ]
+
+
+def test_a_rerun_adds_status_reports(spark, scratch):
+    rows = [(i, 1, 2, i % 2, "test1" if i else None) for i in range(4)]  # made-up check runs
+    runs = spark.createDataFrame(rows, "row_id long, occ_id long, ccy_id long, run_id long, test string")
+    more = {"code": "string", "amt": "string", "tags": "array<string>", "meta": "string", "checked_at": "timestamp_ntz"}
+    runs.selectExpr("*", *(f"CAST(NULL AS {t}) AS {c}" for c, t in more.items())).write.parquet(f"{scratch}/check_runs.parquet")
+    lines = []
+    for _ in range(2):
+        assert C.check_status_report(spark, scratch, outbound=f"{scratch}/out").count() == 4
+        lines.append(spark.read.text(f"{scratch}/out").count())
+    assert lines == [12, 24]
