@@ -164,7 +164,7 @@ class TokenKinds(dict):
 class SecretTagger:
     """Tags whole texts."""
 
-    def __init__(self, field: SecretField, limit: int = 500_000):
+    def __init__(self, field: SecretField, limit: int = 150_000):
         self.field, self.kinds = field, TokenKinds(field, limit)
         self.file = {a: field.weights[_row(f"file assigns {a}")] for a in (False, True)}
         # A token whose lead for outside exceeds what its two transitions can add to another tag is outside on the best path.
