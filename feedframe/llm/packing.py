@@ -22,19 +22,21 @@ from feedframe.llm.tokenizing import id_encoder, tokenizer_file
 from feedframe.session import read_table, work_dir
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, keep_spaces: bool = False) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer: str, capacity: int, end_id: int, keep_spaces: bool = False, known: int = 1_100_000
+) -> DataFrame:
     """Token ids of every document and its end id, cut into pieces of at most ``capacity`` tokens.
 
     Takes ``doc_id`` and ``text``; other columns are ignored. Returns doc_id, piece (from 0), start (the document's
     ids before the piece), length and ids (little-endian unsigned 32-bit). A null or empty text is one piece with
-    the end id alone. Repeated rows are documents of their own.
+    the end id alone. Repeated rows are documents of their own. Each worker remembers the ids of up to ``known`` words.
     """
     schema = "doc_id long, piece int, start long, length long, ids binary"
     names = ["doc_id", "piece", "start", "length", "ids"]
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end, step = id_encoder(tokenizer, keep_spaces).encode, end_id.to_bytes(4, "little"), 4 * capacity
+        encode, end, step = id_encoder(tokenizer, keep_spaces, known).encode, end_id.to_bytes(4, "little"), 4 * capacity
         for batch in slices(batches):
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
@@ -147,14 +149,14 @@ def pack_best_fit(spark: SparkSession, pieces: DataFrame, capacity: int, length:
 
 
 def packed_documents(
-    spark: SparkSession, docs: DataFrame, tokenizer: str | None = None, capacity: int = 4096, end_id: int = 1
+    spark: SparkSession, docs: DataFrame, tokenizer: str | None = None, capacity: int = 4096, end_id: int = 1, known: int = 1_100_000
 ) -> DataFrame:
     """Pack all documents: one row per piece with the checksum of its ids and its place.
 
     Columns: doc_id, piece, start, length, ids_crc32, sequence_id, offset. An empty table gives no rows.
     """
     path = tokenizer or tokenizer_file("word_bpe_49k.json")
-    pieces = token_pieces(docs, path, capacity, end_id)
+    pieces = token_pieces(docs, path, capacity, end_id, known=known)
     checked = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return pack_best_fit(spark, checked, capacity)
 

@@ -257,17 +257,18 @@ def is_covered(start: int, end: int, spans: list[Span]) -> bool:
     return start >= end
 
 
-def secret_spans(field: SecretField, text: str = "text") -> Column:
+def secret_spans(field: SecretField, text: str = "text", known: int = 500_000) -> Column:
     """All secrets of the text column: an array of (kind, start, end), by start, then kind; ends are exclusive.
 
     Positions count code points. ``field`` is the kind of the spans that the field finds; those that lie wholly within
     pattern matches are left to them, while one that reaches further overlaps them. A null text has none.
+    Each worker remembers up to ``known`` tokens.
     """
     sent = SparkSession.getActiveSession().sparkContext.broadcast(field)  # a fixed size, whatever the data
 
     @F.pandas_udf("array<struct<kind: string, start: long, end: long>>")
     def find(many: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tagger = SecretTagger(sent.value)
+        tagger = SecretTagger(sent.value, known)
         for texts in many:
             found = []
             for x in texts:
@@ -280,7 +281,7 @@ def secret_spans(field: SecretField, text: str = "text") -> Column:
     return find(text_or_empty(text))
 
 
-def without_secrets(docs: DataFrame, field: SecretField, mark: str = "[secret]") -> DataFrame:
+def without_secrets(docs: DataFrame, field: SecretField, mark: str = "[secret]", known: int = 500_000) -> DataFrame:
     """The documents with every secret replaced by ``mark``; all rows and columns stay."""
 
     @F.pandas_udf("string")
@@ -295,7 +296,7 @@ def without_secrets(docs: DataFrame, field: SecretField, mark: str = "[secret]")
             out.append("".join([*parts, text[at:]]))
         return pd.Series(out, dtype=object)
 
-    marked = docs.withColumn("_secrets", secret_spans(field))
+    marked = docs.withColumn("_secrets", secret_spans(field, known=known))
     has_any = F.size("_secrets") > 0
     marked = marked.withColumn("text", F.when(has_any, masked(text_or_empty("text"), F.col("_secrets"))).otherwise(F.col("text")))
     if "n_chars" in docs.columns:

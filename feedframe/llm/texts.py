@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Words and chunks that a Python worker remembers in jobs where several text stages share it.
+FEW_KNOWN = 150_000
 #: Bytes of Arrow data handled at once in a task, so that a batch of long texts does not multiply in memory.
 SLICE_BYTES = 8 << 20
 

@@ -36,10 +36,10 @@ def in_byte_letters(text: str) -> str:
 
 
 @lru_cache(maxsize=2)
-def id_encoder(path: str, keep_spaces: bool) -> ChunkEncoder:
+def id_encoder(path: str, keep_spaces: bool, known: int = 1_100_000) -> ChunkEncoder:
     """An encoder for the byte-level tokenizer file at ``path``, which every worker must be able to open.
 
-    Plain words, maybe followed by marks, go straight to the tokenizer's merge model; all else takes the whole
+    It remembers the ids of up to ``known`` chunks. Plain words, maybe followed by marks, go straight to the tokenizer's merge model; all else takes the whole
     tokenizer. Both give the ids that the tokenizer gives for the whole text.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # each task has one core
@@ -73,4 +73,4 @@ def id_encoder(path: str, keep_spaces: bool) -> ChunkEncoder:
     def encode(chunk: str) -> bytes:
         return line_end.join(map(encode_line, _LINE_END.split(chunk))) if "\n" in chunk else encode_line(chunk)
 
-    return ChunkEncoder(encode, keep_spaces)
+    return ChunkEncoder(encode, keep_spaces, known)

@@ -190,13 +190,13 @@ def _threshold(scored: pd.DataFrame, usual: float = 0.7) -> float:
     return float(min(zip(wrong, abs(choices - usual), choices, strict=True))[2])
 
 
-def toxicity_score(model: TextCnn, text: str = "text") -> Column:
-    """The score of the text column, 0 to 1; a null text counts as empty."""
+def toxicity_score(model: TextCnn, text: str = "text", known: int = 500_000) -> Column:
+    """The score of the text column, 0 to 1; a null text counts as empty. Each worker remembers up to ``known`` words."""
     sent = SparkSession.getActiveSession().sparkContext.broadcast(model)  # a fixed size, whatever the data
 
     @F.pandas_udf("double")
     def score(many: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        scorer = TextScorer(sent.value)
+        scorer = TextScorer(sent.value, known)
         for texts in many:
             yield pd.Series([scorer(x) for x in texts], dtype="float64")
 
@@ -212,10 +212,10 @@ def is_toxic(model: TextCnn, score: Column, lang: Column) -> Column:
     return score >= least
 
 
-def without_toxic(docs: DataFrame, model: TextCnn) -> DataFrame:
+def without_toxic(docs: DataFrame, model: TextCnn, known: int = 500_000) -> DataFrame:
     """The documents that the classifier does not reject, with all their columns."""
     lang = F.col("lang") if "lang" in docs.columns else F.lit("")
-    scored = docs.withColumn("_toxicity", toxicity_score(model))
+    scored = docs.withColumn("_toxicity", toxicity_score(model, known=known))
     return scored.where(~is_toxic(model, F.col("_toxicity"), lang)).select(*docs.columns)
 
 
