@@ -16,13 +16,14 @@ from feedframe.llm.packing import packed_documents
 from feedframe.llm.secret_spans import train_field, without_secrets
 from feedframe.llm.simhash import keep_one_of_each_group
 from feedframe.llm.suffix_dedup import without_repeats
+from feedframe.llm.texts import FEW_KNOWN
 from feedframe.llm.toxicity import train_classifier, without_toxic
 from feedframe.session import read_table, work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Reject documents that the toxicity classifier, fitted on the table of labels, marks as toxic."""
-    return without_toxic(docs, train_classifier(docs, read_table(spark, tables_dir, "labels")))
+    return without_toxic(docs, train_classifier(docs, read_table(spark, tables_dir, "labels")), FEW_KNOWN)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,12 +38,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace passwords, keys and tokens by a mark."""
-    return without_secrets(docs, train_field(docs))
+    return without_secrets(docs, train_field(docs), known=FEW_KNOWN)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Place the token pieces of all documents in sequences of 4096 tokens."""
-    return packed_documents(spark, docs, capacity=4096)
+    return packed_documents(spark, docs, capacity=4096, known=FEW_KNOWN)
 
 
 STAGES = [
