@@ -13,6 +13,8 @@ from feedframe.operators.aggregates import count_rows
 from feedframe.operators.columns import split_column
 from feedframe.operators.nested import columns_to_rows
 from feedframe.operators.ordered import running_aggregate
+from feedframe.operators.quantiles import exact_quantiles
+from feedframe.operators.rules import with_first_rule
 from feedframe.operators.windows import running_imbalance, running_totals
 from feedframe.session import read_table
 
@@ -118,3 +120,42 @@ LEDGER_TOTALS_AS_PAIRS_SQL = "WITH t AS (SELECT s.*, r.adj_count, r.adj_debit, r
     f"SELECT entry_id, '{key}' AS key, CASE WHEN {'\"count\"' if key == 'count' else key} IS NULL THEN NULL ELSE {expr} END AS value FROM t"
     for key, expr in _PAIR_TEXT.items()
 )
+
+
+def posted_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The account code of every ledger step, from the first posting rule that fits its name, debit and day."""
+    steps, rules = read_table(spark, tables_dir, "ledger_steps"), read_table(spark, tables_dir, "posting_rules")
+    ranges = [("debit", "min_debit", "max_debit"), (F.col("posted_at").cast("date"), "valid_from", "valid_to")]
+    found = with_first_rule(
+        steps.select("entry_id", "step_name", "debit", "posted_at"), rules, ("step_name", "step_name"), ranges,
+        order=["priority", "rule_id"], take=["rule_id", "account_code"],
+    )
+    return found.select("entry_id", "rule_id", "account_code")
+
+
+POSTED_ACCOUNTS_SQL = """
+WITH fit AS (
+  SELECT s.entry_id, r.rule_id, r.account_code FROM ledger_steps s JOIN posting_rules r
+    ON coalesce(r.step_name = s.step_name, true) AND (r.min_debit IS NULL OR s.debit >= r.min_debit) AND (r.max_debit IS NULL OR s.debit < r.max_debit)
+    AND coalesce(CAST(s.posted_at AS DATE) >= r.valid_from, true) AND coalesce(CAST(s.posted_at AS DATE) < r.valid_to, true)
+  QUALIFY row_number() OVER (PARTITION BY s.entry_id ORDER BY r.priority, r.rule_id) = 1)
+SELECT entry_id, rule_id, account_code FROM ledger_steps LEFT JOIN fit USING (entry_id)
+"""
+
+
+def unusual_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries whose debit lies over one and a half quartile ranges outside the quartiles of their step, for an audit.
+
+    A debit within a millionth of the limit is not unusual.
+    """
+    steps = read_table(spark, tables_dir, "ledger_steps").select("entry_id", "step_name", "debit")
+    quartiles = exact_quantiles(steps, ["step_name"], "debit", {"q1": (1, 4), "q3": (3, 4)})
+    far = "debit < q1 - 1.5 * (q3 - q1) - 0.000001 OR debit > q3 + 1.5 * (q3 - q1) + 0.000001"
+    return steps.join(quartiles, "step_name").where(far).select("entry_id", "step_name", "debit", "q1", "q3")
+
+
+UNUSUAL_ENTRIES_SQL = """
+WITH q AS (SELECT step_name, quantile_disc(debit, 0.25) AS q1, quantile_disc(debit, 0.75) AS q3 FROM ledger_steps GROUP BY step_name)
+SELECT entry_id, step_name, debit, q1, q3 FROM ledger_steps JOIN q USING (step_name)
+WHERE debit < q1 - 1.5 * (q3 - q1) - 0.000001 OR debit > q3 + 1.5 * (q3 - q1) + 0.000001
+"""
