@@ -11,7 +11,8 @@ with its SQL in DuckDB.
 from __future__ import annotations
 
 import json
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -450,3 +451,49 @@ FROM (SELECT DISTINCT ON (file_name, line_no) * FROM ({details}))
 WHERE file_name IN (SELECT file_name FROM ({check}) WHERE matches)"""
     for details, check in ((FIXED_FEED_DETAILS_SQL, FIXED_TRAILER_CHECK_SQL), (PIPE_FEED_DETAILS_SQL, PIPE_TRAILER_CHECK_SQL))
 )
+
+
+def piped_feed_as_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pipe-delimited files as lines of the fixed-width feed, with correct trailers, for systems that read only that.
+
+    Writes one text file for each landed file. Details that lack a field or hold one too long for its width are set aside.
+    """
+    root = work_dir(spark, "piped-as-fixed")
+    landed = read_table(spark, tables_dir, "pipe_feed_lines").dropDuplicates(["file_name", "line_no"])
+    lines = landed.select("file_name", "line_no", drop_trailing_cr(F.col("value")).alias("__line"))
+    is_header, is_detail = (F.substring("__line", 1, 1) == tag for tag in "HD")
+    fields = apply_delimited_layout(lines.where(is_detail), PIPE_LAYOUTS["D"], col="__line", keep=["file_name", "line_no", "__line"])
+    fits = reduce(and_, [F.coalesce(F.char_length(name) <= width, F.lit(False)) for name, width in DETAIL_FIELDS])
+    padded = F.concat(F.lit("D"), *(F.rpad(name, width, " ") for name, width in DETAIL_FIELDS))
+    fields.select("file_name", "line_no", F.when(fits, padded).alias("value"), F.when(~fits, F.col("__line")).alias("unfit")).write.parquet(f"{root}/cut")
+    cut = spark.read.parquet(f"{root}/cut")
+    cut.where("value IS NULL").select("file_name", "line_no", F.col("unfit").alias("value")).write.parquet(f"{root}/unfit")
+    details = cut.where("value IS NOT NULL").select("file_name", "line_no", "value")
+
+    files = lines.groupBy("file_name").agg(F.min_by(F.when(is_header, F.col("__line")), F.when(is_header, F.col("line_no"))).alias("header"))
+    counted = files.join(details.groupBy("file_name").agg(F.count("*").alias("n")), "file_name", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    token = lambda i: F.coalesce(F.trim(F.get(F.split("header", r"\|"), F.lit(i))), F.lit(""))
+    header = F.concat(F.lit("H"), *(F.rpad(token(i + 1), width, " ") for i, (_, width) in enumerate(HEADER_FIELDS)))
+    trailer = F.concat(F.lit("T"), F.lpad((F.col("n") % 100).cast("string"), 2, "0"), F.lit("2"))
+    ends = F.array(F.struct(F.lit(1).cast("long").alias("line_no"), header.alias("value")), F.struct((F.col("n") + 2).alias("line_no"), trailer.alias("value")))
+    numbered = running_aggregate(details, ["file_name"], ["line_no"], count_as="position")
+    whole = numbered.select("file_name", (F.col("position") + 1).alias("line_no"), "value").union(counted.select("file_name", F.inline(ends)))
+    whole.write.parquet(f"{root}/lines")
+
+    written = spark.read.parquet(f"{root}/lines")
+    in_order = written.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+    in_order.select("file_name", "value").write.partitionBy("file_name").text(f"{root}/files")
+    return written
+
+
+PIPED_AS_FIXED_SQL = f"""
+WITH l AS (SELECT DISTINCT file_name, line_no, CASE WHEN suffix(value, chr(13)) THEN left(value, -1) ELSE value END AS line FROM pipe_feed_lines),
+  t AS (SELECT *, string_split(line, '|') AS t FROM l),
+  d AS (SELECT file_name, line_no, 'D' || {" || ".join(f"rpad(trim(t[{i + 2}], ' '), {w}, ' ')" for i, (_, w) in enumerate(DETAIL_FIELDS))} AS value
+    FROM t WHERE line[1] = 'D' AND len(t) > 15 AND {" AND ".join(f"length(trim(t[{i + 2}], ' ')) <= {w}" for i, (_, w) in enumerate(DETAIL_FIELDS))}),
+  h AS (SELECT file_name, arg_min(t, line_no) FILTER (line[1] = 'H') AS t FROM t GROUP BY file_name),
+  n AS (SELECT file_name, h.t, (SELECT count(*) FROM d WHERE d.file_name = h.file_name) AS n FROM h)
+SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_no) + 1 AS line_no, value FROM d
+UNION ALL SELECT file_name, 1, 'H' || rpad(coalesce(trim(t[2], ' '), ''), 22, ' ') || rpad(coalesce(trim(t[3], ' '), ''), 8, ' ') FROM n
+UNION ALL SELECT file_name, n + 2, 'T' || lpad(CAST(n % 100 AS VARCHAR), 2, '0') || '2' FROM n
+"""

@@ -24,6 +24,7 @@ CASES = [
     (P.fixed_feed_field_profile, P.FIELD_PROFILE_SQL),
     (P.double_printed_statements, P.DOUBLE_PRINTS_SQL),
     (P.publish_validated_statements, P.PUBLISHED_STATEMENTS_SQL),
+    (P.piped_feed_as_fixed, P.PIPED_AS_FIXED_SQL),
     (L.ledger_data_with_control, L.LEDGER_DATA_WITH_CONTROL_SQL),
     (L.ledger_unmatched_lines, L.LEDGER_UNMATCHED_SQL),
     (L.load_ledger_files, L.LEDGER_DATA_SQL),
