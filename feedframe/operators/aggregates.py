@@ -50,11 +50,3 @@ def sort_rows(df: DataFrame, *keys: Column | str) -> DataFrame:
 def limit_rows(df: DataFrame, n: int, order: Sequence[Column | str] = ()) -> DataFrame:
     """Keep ``n`` rows: the first in ``order`` (a per-task top-k, then one merge), or arbitrary ones."""
     return df.orderBy(*order).limit(n) if order else df.limit(n)
-
-
-def repartition_rows(df: DataFrame, n: int) -> DataFrame:
-    return df.repartition(n)
-
-
-def coalesce_partitions(df: DataFrame, n: int) -> DataFrame:
-    return df.coalesce(n)

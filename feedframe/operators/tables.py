@@ -1,4 +1,4 @@
-"""Joins and table maintenance: lookups, self pairs, full outer merges, upsert, delete and insert.
+"""Joins and table maintenance: lookups, self pairs, upsert, delete and insert.
 
 Equi-joins are left to Spark's planner with adaptive execution: it broadcasts a side only when the
 materialized size is below the broadcast threshold, and splits skewed partitions of a sort-merge join.
@@ -32,11 +32,6 @@ def cross_join(left: DataFrame, right: DataFrame, suffixes: tuple[str, str] = ("
     return l.crossJoin(r)
 
 
-def full_outer_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep unmatched rows of both sides, with one merged column per key (NULL keys never match)."""
-    return left.join(right, list(keys), "full_outer")
-
-
 def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """Update matched rows and insert new keys.
 
