@@ -5,11 +5,14 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 VALUE = "struct<path: string, column_name: string, kind: string, text_value: string, number_value: double>"
+VALUES = pa.list_(pa.struct([(c, pa.string()) for c in ("path", "column_name", "kind", "text_value")] + [("number_value", pa.float64())]))
+#: Documents whose values are Python objects at the same time, which take many times the memory of the text.
+DOCUMENTS_AT_ONCE = 100
 
 
 def _whole(digits: str) -> int | float:
@@ -52,12 +55,19 @@ def document_values(body: str | None) -> list[dict] | None:
     return found
 
 
+def values_of_all(bodies: pa.Array) -> pa.Array:
+    """:func:`document_values` of each text, turned into Arrow a few documents at a time."""
+    starts = range(0, len(bodies), DOCUMENTS_AT_ONCE)
+    found = [pa.array([document_values(x) for x in bodies.slice(i, DOCUMENTS_AT_ONCE).to_pylist()], VALUES) for i in starts]
+    return pa.concat_arrays(found) if found else pa.array([], VALUES)
+
+
 def json_values(body: Column | str) -> Column:
     """:func:`document_values` of a text column, as an array."""
 
-    @F.pandas_udf(f"array<{VALUE}>")
-    def values(bodies: pd.Series) -> pd.Series:
-        return pd.Series([document_values(x) for x in bodies], dtype=object)
+    @F.arrow_udf(f"array<{VALUE}>")
+    def values(bodies: pa.Array) -> pa.Array:
+        return values_of_all(bodies)
 
     return values(body)
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import random
+import tracemalloc
+
+import pyarrow as pa
 
 from feedframe.operators.intervals import with_open_count
 from feedframe.operators.quantiles import exact_quantiles
 from feedframe.operators.rules import with_first_rule
-from feedframe.operators.undeclared import document_values, field_types, json_values
+from feedframe.operators.undeclared import document_values, field_types, json_values, values_of_all
 
 
 def test_first_rule_equals_trying_all_rules(spark):
@@ -63,3 +67,14 @@ def test_only_whole_json_objects_have_values():
     for body in (None, "", "[1]", "3", "{'a': 1}", '{"a": 1} x', '{"a": NaN}', '{"a": 1'):
         assert document_values(body) is None
     assert document_values(" {} ") == []
+
+
+def test_few_documents_are_python_objects_at_once():
+    bodies = pa.array([json.dumps({f"field{i}": [n, "text"] for i in range(50)}) for n in range(3000)])
+    tracemalloc.start()
+    found = values_of_all(bodies)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [len(x) for x in found] == [100] * 3000
+    assert found[2999].as_py() == document_values(bodies[2999].as_py())
+    assert peak < 20_000_000
