@@ -19,25 +19,41 @@ from feedframe.sources.files import AVRO, CSV_NULL_MARKER, CSV_WRITE_OPTIONS, on
 
 # Rows per written file that a folder is split into when it is large.
 ROWS_PER_FILE = 1_000_000
-
-
-def spread_for_folders(df: DataFrame, by: Sequence[str], rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Hash rows on the folder keys plus a per-folder salt, over the session's shuffle width.
-
-    Each folder is split into ``ceil(rows / rows_per_file)`` pieces, from a count per folder. Only folders of several
-    pieces are joined back (null-safely), so that table is small enough to be broadcast unless very many are large. A hot folder is therefore written by as
-    many tasks as its size needs, a small folder by one task into one file, and all tasks write at once; a write
-    straight from a few input splits would make one task create every folder in turn.
+# Folders with the same parent that one task writes, so that they share that parent's creation.
+FOLDERS_PER_TASK = 100
+# Avro blocks carry their own checksums (with snappy, the default), so a local disk needs no checksum file beside each data
+# file: without Hadoop's native library every new file and folder there costs a process that sets its permissions.
+# Other file systems ignore these options.
+AVRO_WRITE_OPTIONS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
+
+def spread_for_folders(
+    df: DataFrame, by: Sequence[str], rows_per_file: int = ROWS_PER_FILE, folders_per_task: int = FOLDERS_PER_TASK
+) -> DataFrame:
+    """Hash rows on the folder keys plus per-folder salts, over the session's shuffle width.
+
+    Each folder is split into ``ceil(rows / rows_per_file)`` pieces, from a count per folder. A hot folder is therefore
+    written by as many tasks as its size needs, a small folder by one task into one file, and all tasks write at once; a
+    write straight from a few input splits would make one task create every folder in turn.
+
+    Small folders below the same parent go to the same task, up to ``folders_per_task`` folders or ``rows_per_file`` rows:
+    each task creates the parents of its folders anew. Only large folders and parents are joined back (null-safely), so
+    those tables are small enough to be broadcast unless very many are large.
     """
     n = shuffle_partitions(df.sparkSession)
-    key = group_key(by)
-    pieces = df.groupBy(key.alias("__fk")).agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).cast("long").alias("__pieces")
-    ).where("__pieces > 1")
-    keyed = df.withColumn("__fk", key).join(pieces, "__fk", "left")
+    parents, last = list(by[:-1]), F.col(by[-1])
+    counts = df.groupBy(group_key(parents).alias("__pk"), group_key(by).alias("__fk")).agg(F.count(F.lit(1)).alias("__rows"))
+    pieces = counts.select("__fk", F.ceil(F.col("__rows") / F.lit(rows_per_file)).alias("__pieces")).where("__pieces > 1")
+    keyed = df.withColumn("__fk", group_key(by)).join(pieces, "__fk", "left")
     hashable = [F.col(f.name) for f in df.schema.fields if not isinstance(f.dataType, T.MapType)]
     salt = F.pmod(F.xxhash64(*hashable), F.coalesce("__pieces", F.lit(1)))
-    return keyed.repartition(n, *[F.col(c) for c in by], salt).drop("__fk", "__pieces")
+    if not parents:
+        return keyed.repartition(n, last, salt).drop("__fk", "__pieces")
+    needed = F.greatest(F.count(F.lit(1)) / F.lit(folders_per_task), F.sum("__rows") / F.lit(rows_per_file))
+    groups = counts.groupBy("__pk").agg(F.ceil(needed).alias("__groups")).where("__groups > 1")
+    keyed = keyed.withColumn("__pk", group_key(parents)).join(groups, "__pk", "left")
+    group = F.pmod(F.xxhash64(last), F.coalesce("__groups", F.lit(1)))
+    return keyed.repartition(n, *parents, group, salt).drop("__fk", "__pieces", "__pk", "__groups")
 
 
 def write_tables(
@@ -65,6 +81,7 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], fmt: str = AV
         spread_for_folders(df, by)
         .write.mode(mode)
         .format(resolve_format(fmt))
+        .options(**(AVRO_WRITE_OPTIONS if fmt == AVRO else {}))
         .partitionBy(*by)
         .save(path)
     )

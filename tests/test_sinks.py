@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from feedframe.sources.files import read_csv_exact, read_partitioned, read_quoted_csv
-from feedframe.sources.sinks import export_tables_csv, write_partitioned, write_partitioned_text, write_quoted_csv
+from feedframe.sources.sinks import export_tables_csv, spread_for_folders, write_partitioned, write_partitioned_text, write_quoted_csv
 
 
 def test_csv_export_keeps_values_and_empty_tables(spark, scratch):
@@ -46,6 +46,28 @@ def test_partition_values_typed_by_schema_and_pruned(spark, scratch):
     assert read_partitioned(spark, root, "parquet", where="k = 9", schema="id long, v string, k long").count() == 0
 
 
+def test_small_folders_of_one_parent_are_written_together(spark, scratch):
+    df = spark.range(400).selectExpr("id", "id % 2 AS a", "id % 40 AS b")
+    root = write_partitioned(df, os.path.join(scratch, "near"), ["a", "b"])
+    files = {}
+    for folder, _, names in os.walk(root):
+        for name in names:
+            if "part-" in name:
+                files.setdefault(os.path.relpath(folder, root).split("/")[0], []).append(name)
+    assert {k: len(v) for k, v in files.items()} == {"a=0": 20, "a=1": 20}  # one file a folder, no checksum files
+    assert all(len({name.split("-")[1] for name in names}) == 1 for names in files.values())
+    assert read_partitioned(spark, root, schema="id long, a long, b long").count() == 400
+
+
+def test_large_parents_and_folders_are_written_by_several_tasks(spark):
+    df = spark.range(3000).selectExpr("id", "0 AS a", "IF(id < 2000, 0, id) AS b")
+    placed = spread_for_folders(df, ["a", "b"], rows_per_file=500, folders_per_task=100).withColumn("task", F.spark_partition_id())
+    assert placed.select("id").distinct().count() == placed.count() == 3000
+    assert placed.where("b = 0").select("task").distinct().count() > 1
+    assert placed.where("b > 0").select("task").distinct().count() > 1
+    assert placed.where("b > 0").groupBy("b").agg(F.count_distinct("task").alias("n")).where("n > 1").count() == 0
+
+
 def test_partitioned_text_appends_on_rerun(spark, scratch):
     df = spark.createDataFrame([("m1", 1), ("m2", 2)], "message string, occ long")
     out = os.path.join(scratch, "text")
