@@ -66,9 +66,7 @@ def land_runs(runs: DataFrame, path: str) -> str:
 def read_partitioned_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land runs partitioned by three keys, then read back occ_id 2 / ccy_id 3 with folder pruning and typed keys."""
     path = land_runs(read_table(spark, tables_dir, "check_runs"), work_dir(spark, "runs-avro"))
-    return read_partitioned(
-        spark, path, AVRO, where="occ_id = 2 AND ccy_id = 3", schema=RUN_SCHEMA
-    )
+    return read_partitioned(spark, path, AVRO, schema=RUN_SCHEMA, leading={"occ_id": 2, "ccy_id": 3})
 
 
 def status_reports(landed: DataFrame) -> DataFrame:
@@ -94,9 +92,7 @@ def check_status_report(spark: SparkSession, tables_dir: str, occ_id: int = 1, o
     """
     root = work_dir(spark, "check-status")
     landed_path = land_runs(read_table(spark, tables_dir, "check_runs"), f"{root}/landing")
-    landed = read_partitioned(
-        spark, landed_path, AVRO, where=f"occ_id = {int(occ_id)}", schema=RUN_SCHEMA
-    )
+    landed = read_partitioned(spark, landed_path, AVRO, schema=RUN_SCHEMA, leading={"occ_id": int(occ_id)})
     status_reports(landed).write.parquet(f"{root}/reports")
     reports = spark.read.parquet(f"{root}/reports")
     write_partitioned_text(reports, outbound or f"{root}/outbound", PARTITION_KEYS, col="message", mode="append")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -112,9 +113,12 @@ def read_partitioned(
     where: str | None = None,
     base_path: str | None = None,
     schema: StructType | str | None = None,
+    leading: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Read a ``key=value`` tree; the keys become columns and a ``where`` on them prunes folders.
 
+    A ``where`` prunes after the whole tree is listed. ``leading`` gives whole numbers for the first keys, in order: only their
+    folders are listed, however the number is written (``7``, ``007``).
     Without a schema Spark infers key types (``007`` reads as 7 only as an integer); give one to fix them.
     Reading a subfolder exposes only the deeper keys unless ``base_path`` names the root.
     """
@@ -123,5 +127,17 @@ def read_partitioned(
         reader = reader.option("basePath", base_path)
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.load(path)
+    if leading:
+        # The pattern may match a few more folders (0017 for 7); the comparison of the typed keys drops them.
+        folders = "/".join(f"{k}={{{v},[-+0]*{abs(v)}}}" for k, v in leading.items())
+        try:
+            df = reader.option("basePath", base_path or path).load(f"{path.rstrip('/')}/{folders}")
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            df = reader.load(path)
+        for k, v in leading.items():
+            df = df.where(F.col(k) == F.lit(v))
+    else:
+        df = reader.load(path)
     return df.where(where) if where else df

@@ -46,6 +46,18 @@ def test_partition_values_typed_by_schema_and_pruned(spark, scratch):
     assert read_partitioned(spark, root, "parquet", where="k = 9", schema="id long, v string, k long").count() == 0
 
 
+def test_leading_keys_list_only_their_folders(spark, scratch):
+    rows = [(1, "007", "a"), (2, "7", "a"), (3, "0017", "a"), (4, "8", "a"), (5, "7", "b"), (6, "-7", "a")]
+    df = spark.createDataFrame(rows, "id long, k string, v string").withColumn("n", F.lit(1))
+    root = write_partitioned(df, os.path.join(scratch, "lead"), ["k", "v"])
+    schema = "id long, n int, k long, v string"
+    read = read_partitioned(spark, root, schema=schema, leading={"k": 7})
+    assert sorted((r.id, r.k, r.v) for r in read.collect()) == [(1, 7, "a"), (2, 7, "a"), (5, 7, "b")]
+    assert not [f for f in read.inputFiles() if "k=8" in f]
+    assert [r.id for r in read_partitioned(spark, root, schema=schema, leading={"k": -7}).collect()] == [6]
+    assert read_partitioned(spark, root, schema=schema, leading={"k": 9}).count() == 0
+
+
 def test_small_folders_of_one_parent_are_written_together(spark, scratch):
     df = spark.range(400).selectExpr("id", "id % 2 AS a", "id % 40 AS b")
     root = write_partitioned(df, os.path.join(scratch, "near"), ["a", "b"])
